@@ -1,0 +1,92 @@
+"""Compare a Spark DataFrame with DuckDB reference SQL as multisets of canonical rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+from collections import Counter
+from decimal import Decimal
+
+import duckdb
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
+
+
+def duck_for(root: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every ``<root>/*.parquet`` registered as a view of its name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _canon(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.10g}")
+    if isinstance(v, Decimal):
+        return str(v.normalize()) if v == v.to_integral_value() else str(v)
+    if isinstance(v, (dt.datetime,)):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v).hex()
+    if isinstance(v, (list, tuple)):
+        return tuple(_canon(x) for x in v)
+    if isinstance(v, int) and not isinstance(v, bool):
+        return int(v)
+    return v
+
+
+def _decimal_text(v):
+    if isinstance(v, Decimal):
+        return format(v, "f")
+    return v
+
+
+def spark_rows(df: DataFrame) -> Counter:
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (TimestampType, TimestampNTZType)):
+            cols.append(F.date_format(F.col(f.name), "yyyy-MM-dd HH:mm:ss").alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    rows = df.select(*cols).collect()
+    return Counter(tuple(_canon(_decimal_text(v)) for v in r) for r in rows)
+
+
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> Counter:
+    rel = con.sql(sql)
+    cols = []
+    for name, typ in zip(rel.columns, rel.types):
+        t = str(typ).upper()
+        q = f'"{name}"'
+        if t.startswith("TIMESTAMP"):
+            cols.append(f"strftime({q}, '%Y-%m-%d %H:%M:%S') AS {q}")
+        else:
+            cols.append(q)
+    rows = con.sql(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall()
+    return Counter(tuple(_canon(_decimal_text(v)) for v in r) for r in rows)
+
+
+def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None:
+    got = spark_rows(df)
+    want = duck_rows(con, sql)
+    if got != want:
+        extra = list((got - want).elements())[:5]
+        missing = list((want - got).elements())[:5]
+        raise AssertionError(
+            f"rows differ: spark {sum(got.values())} vs reference {sum(want.values())}\n"
+            f"only in spark: {extra}\nonly in reference: {missing}"
+        )
