@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from blockfold.functions import duck
 from blockfold.functions.numbers import parse_amount
 from blockfold.operators.dedupe import least_row_per_key
+from blockfold.operators.marts import ETL_FACT_TRANSFERS_SQL
 from blockfold.operators.transfers import transfer_logs
 
 def fact_transfer_checks() -> list[tuple[str, Column]]:
@@ -247,9 +248,13 @@ SELECT 'traces', transaction_hash, block_number, value
 FROM raw_traces WHERE value IS NOT NULL AND {duck.parse_amount('value')} IS NULL
 """
 
-VALIDATE_FACT_TRANSFERS_SQL = """
+_CHECKS_OVER_FACT_SQL = """
 SELECT 'no negative transfer values' AS check_name, count(*) FILTER (WHERE transfer_value_normalized < 0) AS failing_rows
-FROM ({fact})
+FROM ({fact}) f1
 UNION ALL
-SELECT 'no null transaction hashes', count(*) FILTER (WHERE transaction_hash IS NULL) FROM ({fact})
+SELECT 'no null transaction hashes', count(*) FILTER (WHERE transaction_hash IS NULL) FROM ({fact}) f2
+"""
+VALIDATE_FACT_TRANSFERS_SQL = f"""
+SELECT check_name, failing_rows, failing_rows = 0 AS passed
+FROM ({_CHECKS_OVER_FACT_SQL.format(fact=ETL_FACT_TRANSFERS_SQL)}) c
 """

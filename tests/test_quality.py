@@ -63,8 +63,7 @@ def test_validation_report_and_gate(spark, table_dir):
     native = transfers.internal_eth_transfers(clean.clean_traces(raw.traces))
     enriched = transfers.enrich_token_transfers(transfers.decode_token_transfers(raw.logs), raw.token_metadata)
     fact = marts.etl_fact_transfers(transfers.unified_transfers(native, transfers.erc20_transfers(enriched)), clean.clean_blocks(raw.blocks))
-    sql = quality.VALIDATE_FACT_TRANSFERS_SQL.format(fact=marts.ETL_FACT_TRANSFERS_SQL)
-    assert_same(quality.check_report(fact, quality.fact_transfer_checks()).drop("passed"), duck_for(table_dir), sql)
+    assert_same(quality.check_report(fact, quality.fact_transfer_checks()), duck_for(table_dir), quality.VALIDATE_FACT_TRANSFERS_SQL)
     counts = quality.check_counts(fact, quality.fact_transfer_checks())
     if any(counts.values()):
         with pytest.raises(quality.ValidationFailed):
