@@ -383,3 +383,24 @@ def elt_run_job(spark: SparkSession, root: str) -> DataFrame:
     cache_path = f"{base}/token_cache"
     raw.token_metadata.write.mode("overwrite").parquet(cache_path)
     return rel.run_relational(spark, store, raw.documents, cache_path, raw.token_calls, f"{base}/warehouse")
+
+
+def transfer_graph_components_job(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses clustered into connected components of the undirected transfer graph."""
+    from blockfold.operators import graph
+
+    ensure_utc(spark)
+    return graph.transfer_graph_components(transfers.decode_token_transfers(_raw(spark, root).logs))
+
+
+def incremental_refresh_marts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land the indexer lines and refresh only the touched days of the stored daily token mart."""
+    from blockfold.plans import incremental
+
+    raw = _raw(spark, root)
+    base = run_dir(spark, "incremental")
+    store = rel.LandingStore(spark, f"{base}/landing").create()
+    rel.load_landing_from_raw(store, raw)
+    mart_path = f"{base}/daily_token_activity"
+    incremental.write_full_mart(spark, store, raw.token_metadata, mart_path)
+    return incremental.refresh_after_landing(spark, store, raw.documents, raw.token_metadata, mart_path, f"{base}/scratch")

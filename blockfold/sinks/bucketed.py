@@ -19,6 +19,7 @@ replacement gives the same table, so a failed run is retried rather than repaire
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,18 @@ BUCKET_COL = "block_bucket"
 DEFAULT_BUCKET_SIZE = 1000
 
 
+@contextmanager
+def _dynamic_overwrite(spark: SparkSession):
+    """Overwrite only the partitions that receive rows, for the duration of one write."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous if previous is not None else "static")
+
+
 def bucket_range(start: int, end: int, bucket_size: int) -> tuple[int, int]:
     return start // bucket_size, end // bucket_size
 
@@ -109,7 +122,8 @@ class BucketedTable:
         )
         try:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+            with _dynamic_overwrite(self.spark):
+                staged.write.mode("overwrite").insertInto(name)
             nulls = ", ".join(
                 f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.schema.fields
             )
@@ -149,3 +163,30 @@ def new_rows(batch: DataFrame, stored: DataFrame, key: list[str], null_key: str
     cond = null_safe_key_match(unkeyed, stored_unkeyed, batch.columns)
     fresh_unkeyed = unkeyed.join(stored_unkeyed, cond, "left_anti")
     return fresh_keyed.unionByName(fresh_unkeyed)
+
+
+def replace_partitions(
+    spark: SparkSession, path: str, schema: StructType, part_col: str, rows: DataFrame, keys: list[str]
+) -> None:
+    """Make partitions ``keys`` of the table at ``path`` hold exactly ``rows`` (other partitions stay).
+
+    ``rows`` must carry ``part_col`` (text) and only values from ``keys``; keys left without rows
+    lose their storage. Writes through a temporary catalog table: dynamic overwrite for keys with
+    rows, an empty static overwrite for keys without.
+    """
+    name = f"blockfold_parts_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}, `{part_col}` string) USING parquet PARTITIONED BY (`{part_col}`) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(part_col).cast("string"))
+        staged_keys = {r[0] for r in ordered.select(part_col).distinct().collect()}
+        with _dynamic_overwrite(spark):
+            ordered.write.mode("overwrite").insertInto(name)
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields)
+        for k in keys:
+            if k not in staged_keys:
+                literal = k.replace("'", "''")
+                spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{part_col}` = '{literal}') SELECT {nulls} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
