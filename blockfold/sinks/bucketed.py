@@ -113,6 +113,26 @@ class BucketedTable:
         }
         self._swap(staged, [b for b in range(lo, hi + 1) if b not in kept_buckets])
 
+    def replace_blocks(self, rows: DataFrame, blocks: DataFrame, staging_root: str) -> None:
+        """Make the rows of the block numbers in ``blocks`` (column ``block_number``) exactly ``rows``.
+
+        Only the buckets holding those blocks are rewritten; other blocks in them stay.
+        """
+        keys = blocks.select(F.col("block_number").alias(self.block_col)).distinct()
+        buckets = sorted(
+            r[0] for r in keys.select(block_bucket(F.col(self.block_col), self.bucket_size)).distinct().collect()
+        )
+        if not buckets:
+            return
+        touched = self.read_all().filter(F.col(BUCKET_COL).isin(buckets)).drop(BUCKET_COL)
+        kept = touched.join(keys, self.block_col, "left_anti")
+        fresh = rows.join(keys, self.block_col, "left_semi")
+        staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
+        self._with_bucket(kept.unionByName(fresh)).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
+        staged = self.spark.read.schema(self.stored_schema).parquet(staging)
+        kept_buckets = {r[0] for r in staged.select(BUCKET_COL).distinct().collect()}
+        self._swap(staged, [b for b in buckets if b not in kept_buckets])
+
     def _swap(self, staged: DataFrame, emptied: list[int]) -> None:
         name = f"blockfold_swap_{uuid.uuid4().hex[:12]}"
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
