@@ -22,7 +22,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
@@ -32,12 +32,36 @@ TWO_POW_64 = Decimal(2**64)
 # A base-10 literal: digits with an optional fraction and exponent ("12", "-1.9", "1.5e+18", ".5").
 DECIMAL_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 HEX_DIGITS = r"^[0-9a-fA-F]+$"
-# Outer white space as Python's str.strip() sees it (Unicode spaces plus the ASCII separators).
+# Outer white space as Python's str.strip() sees it: ASCII spaces and separators plus the Unicode
+# space characters.
+WHITESPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+_DIGITS = "0123456789"
+_HEX = "0123456789abcdefABCDEF"
 
 
 def strip_outer_space(c: Column) -> Column:
-    return F.regexp_replace(c, OUTER_SPACE, "")
+    """Trim outer white space by character set (no regex)."""
+    return F.btrim(c, F.lit(WHITESPACE))
+
+
+def _only(chars: str, c: Column) -> Column:
+    """True when ``c`` is non-empty and made only of ``chars`` (one pass, no regex)."""
+    return (F.length(c) > 0) & (F.translate(c, chars, "") == "")
+
+
+def _strip_zeros(c: Column) -> Column:
+    return F.ltrim(c, F.lit("0"))
+
+
+def _plain_integer(s: Column) -> Column:
+    """True for an optionally signed run of decimal digits (the common spelling)."""
+    body = F.when(s.startswith("-") | s.startswith("+"), F.substring(s, 2, 1 << 30)).otherwise(s)
+    return _only(_DIGITS, body)
 
 
 def _integer_text(s: Column, max_digits: int) -> Column:
@@ -45,7 +69,8 @@ def _integer_text(s: Column, max_digits: int) -> Column:
 
     Works on the digits themselves so no precision is lost: the significant digits are shifted by
     the exponent and cut at the decimal point. NULL when the integer part has more than
-    ``max_digits`` digits (out of range for the caller's type).
+    ``max_digits`` digits (out of range for the caller's type). Only fractions and exponents
+    reach this path; plain integers are cast directly.
     """
     int_part = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
     frac_part = F.regexp_extract(s, r"^[+-]?[0-9]*\.([0-9]*)", 1)
@@ -60,7 +85,7 @@ def _integer_text(s: Column, max_digits: int) -> Column:
         .otherwise(exp_text.try_cast("int"))
     )
     digits = F.concat(int_part, frac_part)
-    significant = F.regexp_replace(digits, r"^0+", "")
+    significant = _strip_zeros(digits)
     point = F.length(int_part) + exponent - (F.length(digits) - F.length(significant))
     magnitude = (
         F.when((significant == "") | (point <= 0), F.lit("0"))
@@ -71,23 +96,18 @@ def _integer_text(s: Column, max_digits: int) -> Column:
     return F.concat(sign, magnitude)
 
 
-def _hex_after_prefix(s: Column, max_len: int | None = None) -> Column:
-    return F.substring(s, 3, max_len if max_len is not None else 1 << 30)
-
-
 def _unsigned_hex_to_decimal(hz: Column) -> Column:
     """Exact decimal(38,0) of up to 32 hex digits without leading zeros; NULL from 10^38 up."""
     n = F.length(hz)
-    high = F.left(hz, n - 16)
-    low = F.right(hz, F.lit(16))
-    high_value = F.when(high == "", F.lit(Decimal(0)).cast(AMOUNT_TYPE)).otherwise(
-        F.conv(high, 16, 10).cast(AMOUNT_TYPE)
-    )
-    low_value = F.when(low == "", F.lit(Decimal(0)).cast(AMOUNT_TYPE)).otherwise(
-        F.conv(low, 16, 10).cast(AMOUNT_TYPE)
-    )
+    low_value = F.conv(F.right(hz, F.lit(16)), 16, 10).cast(AMOUNT_TYPE)
+    high_value = F.conv(F.left(hz, n - 16), 16, 10).cast(AMOUNT_TYPE)
     combined = F.try_add(F.try_multiply(high_value, F.lit(TWO_POW_64)), low_value)
-    return F.when(n > 32, F.lit(None).cast(AMOUNT_TYPE)).otherwise(combined.cast(AMOUNT_TYPE))
+    return (
+        F.when(n == 0, F.lit(Decimal(0)).cast(AMOUNT_TYPE))
+        .when(n <= 16, F.conv(hz, 16, 10).cast(AMOUNT_TYPE))
+        .when(n <= 32, combined.cast(AMOUNT_TYPE))
+        .otherwise(F.lit(None).cast(AMOUNT_TYPE))
+    )
 
 
 def parse_long(c: Column | str) -> Column:
@@ -96,15 +116,14 @@ def parse_long(c: Column | str) -> Column:
     NULL for missing, empty, invalid, ``0X``-prefixed or out-of-range (beyond bigint) text.
     """
     s = strip_outer_space(F.col(c) if isinstance(c, str) else c)
-    digits = _hex_after_prefix(s)
-    hz = F.regexp_replace(digits, r"^0+", "")
+    digits = F.substring(s, 3, 1 << 30)
+    hz = _strip_zeros(digits)
     n = F.length(hz)
-    fits_bigint = (n < 16) | ((n == 16) & hz.rlike("^[0-7]"))
-    hex_value = F.when(n == 0, F.lit(0).cast("long")).when(
-        fits_bigint, F.conv(hz, 16, 10).try_cast("long")
-    )
+    fits_bigint = (n < 16) | ((n == 16) & (F.substring(hz, 1, 1) <= F.lit("7")))
+    hex_value = F.when(n == 0, F.lit(0).cast("long")).when(fits_bigint, F.conv(hz, 16, 10).try_cast("long"))
     return (
-        F.when(s.startswith("0x") & digits.rlike(HEX_DIGITS), hex_value)
+        F.when(s.startswith("0x"), F.when(_only(_HEX, digits), hex_value))
+        .when(_plain_integer(s), s.try_cast("long"))
         .when(s.rlike(DECIMAL_LITERAL), _integer_text(s, 19).try_cast("long"))
         .otherwise(F.lit(None).cast("long"))
     )
@@ -116,10 +135,10 @@ def parse_amount(c: Column | str) -> Column:
     ``0x`` alone is NULL, and results with absolute value from 10^38 up are NULL.
     """
     s = strip_outer_space(F.col(c) if isinstance(c, str) else c)
-    digits = _hex_after_prefix(s, 64)
-    hz = F.regexp_replace(digits, r"^0+", "")
+    digits = F.substring(s, 3, 64)
     return (
-        F.when(s.startswith("0x") & digits.rlike(HEX_DIGITS), _unsigned_hex_to_decimal(hz))
+        F.when(s.startswith("0x"), F.when(_only(_HEX, digits), _unsigned_hex_to_decimal(_strip_zeros(digits))))
+        .when(_plain_integer(s), s.try_cast(AMOUNT_TYPE))
         .when(s.rlike(DECIMAL_LITERAL), _integer_text(s, 38).try_cast(AMOUNT_TYPE))
         .otherwise(F.lit(None).cast(AMOUNT_TYPE))
     )
@@ -136,9 +155,9 @@ def _wide_hex_to_text(hex_digits: pd.Series) -> pd.Series:
 
 def hex_digits_to_text(digits: Column) -> Column:
     """Exact base-10 text of validated hex digits (no prefix) of any width; '' gives NULL."""
-    hz = F.regexp_replace(digits, r"^0+", "")
+    hz = _strip_zeros(digits)
     native = F.when(F.length(hz) <= 32, _unsigned_hex_to_decimal(hz).cast("string"))
-    valid = digits.rlike(HEX_DIGITS)
+    valid = _only(_HEX, digits)
     wide = _wide_hex_to_text(F.when(valid & native.isNull(), hz))
     return F.when(~valid, F.lit(None).cast("string")).when(F.length(hz) == 0, F.lit("0")).otherwise(
         F.coalesce(native, wide)
@@ -165,3 +184,50 @@ def binary_to_decimal_text(b: Column) -> Column:
 def scale_by_decimals(value: Column, decimals: Column) -> Column:
     """``value / 10^decimals`` as double; NULL when either side is NULL."""
     return F.try_divide(value.cast("double"), F.pow(F.lit(10.0), decimals.cast("double")))
+
+
+def _long_from_parts(t: Column, digits: Column, hz: Column) -> Column:
+    n = F.length(hz)
+    fits_bigint = (n < 16) | ((n == 16) & (F.substring(hz, 1, 1) <= F.lit("7")))
+    hex_value = F.when(n == 0, F.lit(0).cast("long")).when(fits_bigint, F.conv(hz, 16, 10).try_cast("long"))
+    return (
+        F.when(t.startswith("0x"), F.when(_only(_HEX, digits), hex_value))
+        .when(_plain_integer(t), t.try_cast("long"))
+        .when(t.rlike(DECIMAL_LITERAL), _integer_text(t, 19).try_cast("long"))
+        .otherwise(F.lit(None).cast("long"))
+    )
+
+
+def _amount_from_parts(t: Column, digits: Column, hz: Column) -> Column:
+    return (
+        F.when(t.startswith("0x"), F.when(_only(_HEX, digits), _unsigned_hex_to_decimal(hz)))
+        .when(_plain_integer(t), t.try_cast(AMOUNT_TYPE))
+        .when(t.rlike(DECIMAL_LITERAL), _integer_text(t, 38).try_cast(AMOUNT_TYPE))
+        .otherwise(F.lit(None).cast(AMOUNT_TYPE))
+    )
+
+
+def with_parsed(df: DataFrame, specs: list[tuple[str, str, Column | str]]) -> DataFrame:
+    """Add parsed columns: ``specs`` are ``(output name, "long" | "amount", source)``.
+
+    Same results as ``parse_long`` / ``parse_amount``, but the trimmed text and its hex digits are
+    computed once per row in a projection of their own. Spark keeps that projection separate
+    because its expressions are referenced several times and are not cheap, so the branches of
+    the parse read plain columns instead of re-running the string functions.
+    """
+    trimmed = [strip_outer_space(F.col(src) if isinstance(src, str) else src).alias(f"__t_{out}") for out, _, src in specs]
+    staged = df.select("*", *trimmed)
+    parts = []
+    for out, kind, _ in specs:
+        t = F.col(f"__t_{out}")
+        digits = F.substring(t, 3, 64 if kind == "amount" else 1 << 30)
+        parts += [digits.alias(f"__d_{out}"), _strip_zeros(digits).alias(f"__z_{out}")]
+    staged = staged.select("*", *parts)
+    finals = []
+    for out, kind, _ in specs:
+        t, d, z = F.col(f"__t_{out}"), F.col(f"__d_{out}"), F.col(f"__z_{out}")
+        expr = _amount_from_parts(t, d, z) if kind == "amount" else _long_from_parts(t, d, z)
+        finals.append(expr.alias(out))
+    temps = [f"__{p}_{out}" for out, _, _ in specs for p in ("t", "d", "z")]
+    keep = [c for c in df.columns if c not in {out for out, _, _ in specs}]
+    return staged.select(*keep, *finals).drop(*[c for c in temps if c in staged.columns and c not in keep])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockfold.functions import duck
-from blockfold.functions.numbers import AMOUNT_TYPE, parse_amount, parse_long
+from blockfold.functions.numbers import AMOUNT_TYPE, with_parsed
 from blockfold.operators.dedupe import least_row_per_key
 
 CLEAN_BLOCK_COLUMNS = ["number", "timestamp", "hash", "gas_used", "gas_limit"]
@@ -41,26 +41,19 @@ CLEAN_TRACE_COLUMNS = [
 
 
 def type_blocks(raw_blocks: DataFrame) -> DataFrame:
-    return raw_blocks.select(
-        "number",
-        "timestamp",
-        "hash",
-        parse_long("gas_used").alias("gas_used"),
-        parse_long("gas_limit").alias("gas_limit"),
+    typed = with_parsed(
+        raw_blocks.select("number", "timestamp", "hash", "gas_used", "gas_limit"),
+        [("gas_used", "long", "gas_used"), ("gas_limit", "long", "gas_limit")],
     )
+    return typed.select(*CLEAN_BLOCK_COLUMNS)
 
 
 def type_transactions(raw_transactions: DataFrame) -> DataFrame:
-    return raw_transactions.select(
-        "hash",
-        "block_number",
-        "transaction_index",
-        "from_address",
-        "to_address",
-        parse_amount("value").alias("value"),
-        parse_long("gas").alias("gas"),
-        parse_long("gas_price").alias("gas_price"),
+    typed = with_parsed(
+        raw_transactions.select(*CLEAN_TRANSACTION_COLUMNS),
+        [("value", "amount", "value"), ("gas", "long", "gas"), ("gas_price", "long", "gas_price")],
     )
+    return typed.select(*CLEAN_TRANSACTION_COLUMNS)
 
 
 def clean_blocks(raw_blocks: DataFrame) -> DataFrame:
@@ -77,7 +70,8 @@ def clean_transactions(raw_transactions: DataFrame) -> DataFrame:
 
 def clean_traces(raw_traces: DataFrame) -> DataFrame:
     """Traces with value parsed (0 when unreadable), call type lower-cased, one row per call."""
-    typed = raw_traces.select(
+    parsed = with_parsed(raw_traces.select(*CLEAN_TRACE_COLUMNS), [("value", "amount", "value")])
+    typed = parsed.select(
         "transaction_hash",
         "block_number",
         "trace_address",
@@ -85,7 +79,7 @@ def clean_traces(raw_traces: DataFrame) -> DataFrame:
         "error",
         "from_address",
         "to_address",
-        F.coalesce(parse_amount("value"), F.lit(0).cast(AMOUNT_TYPE)).alias("value"),
+        F.coalesce(F.col("value"), F.lit(0).cast(AMOUNT_TYPE)).alias("value"),
     )
     return least_row_per_key(typed, ["transaction_hash", "trace_address"])
 

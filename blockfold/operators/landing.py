@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blockfold.functions import duck
 from blockfold.functions.chain import block_time
-from blockfold.functions.numbers import parse_amount, parse_long
+from blockfold.functions.numbers import with_parsed
 from blockfold.operators.dedupe import least_row_per_key
 from blockfold.operators.ids import ID_BLOCK_SHIFT, hash_prefix_slices, with_block_ids
 
@@ -40,13 +40,15 @@ LOG_ID_ORDER = ["transaction_hash", "log_index", "block_number", "contract_addre
 
 def type_landing_blocks(raw_blocks: DataFrame) -> DataFrame:
     """Raw headers in landing form (typed, renamed), before choosing one row per number."""
-    return raw_blocks.filter(F.col("number").isNotNull()).select(
+    renamed = raw_blocks.filter(F.col("number").isNotNull()).select(
         F.col("number").alias("block_number"),
         F.col("timestamp"),
         F.col("hash").alias("block_hash"),
-        parse_long("gas_used").alias("gas_used"),
-        parse_long("gas_limit").alias("gas_limit"),
+        "gas_used",
+        "gas_limit",
     )
+    typed = with_parsed(renamed, [("gas_used", "long", "gas_used"), ("gas_limit", "long", "gas_limit")])
+    return typed.select("block_number", "timestamp", "block_hash", "gas_used", "gas_limit")
 
 
 def least_landing_blocks(typed: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def conform_landing_blocks(raw_blocks: DataFrame) -> DataFrame:
 
 
 def type_landing_traces(raw_traces: DataFrame) -> DataFrame:
-    return raw_traces.select(
+    renamed = raw_traces.select(
         "transaction_hash",
         "block_number",
         "trace_address",
@@ -77,8 +79,9 @@ def type_landing_traces(raw_traces: DataFrame) -> DataFrame:
         F.col("error").alias("trace_error"),
         "from_address",
         "to_address",
-        parse_amount("value").alias("eth_value"),
+        F.col("value").alias("eth_value"),
     )
+    return with_parsed(renamed, [("eth_value", "amount", "eth_value")]).select(*TRACE_COLUMNS)
 
 
 def dedupe_landing_traces(typed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from blockfold.functions.numbers import DECIMAL_LITERAL, hex_quantity_text, parse_amount, parse_long
+from blockfold.functions.numbers import DECIMAL_LITERAL, hex_quantity_text, parse_amount, parse_long, with_parsed
 
 LIMIT = 10**38
 
@@ -67,6 +67,8 @@ def test_parsers_match_model(spark, batch):
         assert r.l == model_long(r.s), r.s
         want = model_amount(r.s)
         assert (None if r.a is None else int(r.a)) == want, r.s
+    staged = with_parsed(df, [("l", "long", "s"), ("a", "amount", "s")]).collect()
+    assert [(r.s, r.l, r.a) for r in staged] == [(r.s, r.l, r.a) for r in rows]
 
 
 @settings(max_examples=3, deadline=None)
