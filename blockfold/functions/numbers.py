@@ -40,13 +40,22 @@ WHITESPACE = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+OTHER_SPACE_AT_EDGE = r"(?U)^[\s\x1c-\x1f]|[\s\x1c-\x1f]$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+# How a trimmed value is spelled: the branch of the parse it takes.
+HEX, PLAIN, LITERAL = 1, 2, 3
 _DIGITS = "0123456789"
 _HEX = "0123456789abcdefABCDEF"
 
 
 def strip_outer_space(c: Column) -> Column:
-    """Trim outer white space by character set (no regex)."""
-    return F.btrim(c, F.lit(WHITESPACE))
+    """Trim outer white space (as ``str.strip()``); the common no-op case costs one ``trim``.
+
+    ``trim`` removes spaces cheaply; the full character-set trim runs only when a remaining edge
+    character is other white space (tab, newline, Unicode space).
+    """
+    spaced = F.trim(c)
+    return F.when(spaced.rlike(OTHER_SPACE_AT_EDGE), F.btrim(spaced, F.lit(WHITESPACE))).otherwise(spaced)
 
 
 def _only(chars: str, c: Column) -> Column:
@@ -60,8 +69,7 @@ def _strip_zeros(c: Column) -> Column:
 
 def _plain_integer(s: Column) -> Column:
     """True for an optionally signed run of decimal digits (the common spelling)."""
-    body = F.when(s.startswith("-") | s.startswith("+"), F.substring(s, 2, 1 << 30)).otherwise(s)
-    return _only(_DIGITS, body)
+    return s.rlike(PLAIN_INTEGER)
 
 
 def _integer_text(s: Column, max_digits: int) -> Column:
@@ -110,38 +118,58 @@ def _unsigned_hex_to_decimal(hz: Column) -> Column:
     )
 
 
-def parse_long(c: Column | str) -> Column:
-    """LONG: trimmed text; lower-case ``0x`` means hex; else a base-10 literal truncated to zero.
+def _hex_digits(t: Column, kind: str) -> Column:
+    return F.when(t.startswith("0x"), F.substring(t, 3, 64 if kind == "amount" else 1 << 30))
 
-    NULL for missing, empty, invalid, ``0X``-prefixed or out-of-range (beyond bigint) text.
-    """
-    s = strip_outer_space(F.col(c) if isinstance(c, str) else c)
-    digits = F.substring(s, 3, 1 << 30)
-    hz = _strip_zeros(digits)
+
+def _spelling(t: Column, digits: Column) -> Column:
+    """Which parse applies: hex (valid digits after ``0x``), plain integer, other literal, or none."""
+    return (
+        F.when(t.startswith("0x"), F.when(digits.rlike(HEX_DIGITS), F.lit(HEX)))
+        .when(t.rlike(PLAIN_INTEGER), F.lit(PLAIN))
+        .when(t.rlike(DECIMAL_LITERAL), F.lit(LITERAL))
+    )
+
+
+def _long_from_parts(t: Column, hz: Column, spelling: Column) -> Column:
     n = F.length(hz)
     fits_bigint = (n < 16) | ((n == 16) & (F.substring(hz, 1, 1) <= F.lit("7")))
     hex_value = F.when(n == 0, F.lit(0).cast("long")).when(fits_bigint, F.conv(hz, 16, 10).try_cast("long"))
     return (
-        F.when(s.startswith("0x"), F.when(_only(_HEX, digits), hex_value))
-        .when(_plain_integer(s), s.try_cast("long"))
-        .when(s.rlike(DECIMAL_LITERAL), _integer_text(s, 19).try_cast("long"))
+        F.when(spelling == HEX, hex_value)
+        .when(spelling == PLAIN, t.try_cast("long"))
+        .when(spelling == LITERAL, _integer_text(t, 19).try_cast("long"))
         .otherwise(F.lit(None).cast("long"))
     )
 
 
+def _amount_from_parts(t: Column, hz: Column, spelling: Column) -> Column:
+    return (
+        F.when(spelling == HEX, _unsigned_hex_to_decimal(hz))
+        .when(spelling == PLAIN, t.try_cast(AMOUNT_TYPE))
+        .when(spelling == LITERAL, _integer_text(t, 38).try_cast(AMOUNT_TYPE))
+        .otherwise(F.lit(None).cast(AMOUNT_TYPE))
+    )
+
+
+def parse_long(c: Column | str) -> Column:
+    """LONG: trimmed text; lower-case ``0x`` means hex; else a base-10 literal truncated to zero.
+
+    NULL for missing, empty, invalid, ``0X``-prefixed or out-of-range (beyond bigint) text.
+    """
+    t = strip_outer_space(F.col(c) if isinstance(c, str) else c)
+    digits = _hex_digits(t, "long")
+    return _long_from_parts(t, _strip_zeros(digits), _spelling(t, digits))
+
+
 def parse_amount(c: Column | str) -> Column:
     """AMOUNT: like LONG but exact to 38 digits; hex reads the first 64 digits after ``0x``.
 
     ``0x`` alone is NULL, and results with absolute value from 10^38 up are NULL.
     """
-    s = strip_outer_space(F.col(c) if isinstance(c, str) else c)
-    digits = F.substring(s, 3, 64)
-    return (
-        F.when(s.startswith("0x"), F.when(_only(_HEX, digits), _unsigned_hex_to_decimal(_strip_zeros(digits))))
-        .when(_plain_integer(s), s.try_cast(AMOUNT_TYPE))
-        .when(s.rlike(DECIMAL_LITERAL), _integer_text(s, 38).try_cast(AMOUNT_TYPE))
-        .otherwise(F.lit(None).cast(AMOUNT_TYPE))
-    )
+    t = strip_outer_space(F.col(c) if isinstance(c, str) else c)
+    digits = _hex_digits(t, "amount")
+    return _amount_from_parts(t, _strip_zeros(digits), _spelling(t, digits))
 
 
 @F.pandas_udf(StringType())
@@ -157,7 +185,7 @@ def hex_digits_to_text(digits: Column) -> Column:
     """Exact base-10 text of validated hex digits (no prefix) of any width; '' gives NULL."""
     hz = _strip_zeros(digits)
     native = F.when(F.length(hz) <= 32, _unsigned_hex_to_decimal(hz).cast("string"))
-    valid = _only(_HEX, digits)
+    valid = F.coalesce(digits.rlike(HEX_DIGITS), F.lit(False))
     wide = _wide_hex_to_text(F.when(valid & native.isNull(), hz))
     return F.when(~valid, F.lit(None).cast("string")).when(F.length(hz) == 0, F.lit("0")).otherwise(
         F.coalesce(native, wide)
@@ -186,48 +214,28 @@ def scale_by_decimals(value: Column, decimals: Column) -> Column:
     return F.try_divide(value.cast("double"), F.pow(F.lit(10.0), decimals.cast("double")))
 
 
-def _long_from_parts(t: Column, digits: Column, hz: Column) -> Column:
-    n = F.length(hz)
-    fits_bigint = (n < 16) | ((n == 16) & (F.substring(hz, 1, 1) <= F.lit("7")))
-    hex_value = F.when(n == 0, F.lit(0).cast("long")).when(fits_bigint, F.conv(hz, 16, 10).try_cast("long"))
-    return (
-        F.when(t.startswith("0x"), F.when(_only(_HEX, digits), hex_value))
-        .when(_plain_integer(t), t.try_cast("long"))
-        .when(t.rlike(DECIMAL_LITERAL), _integer_text(t, 19).try_cast("long"))
-        .otherwise(F.lit(None).cast("long"))
-    )
-
-
-def _amount_from_parts(t: Column, digits: Column, hz: Column) -> Column:
-    return (
-        F.when(t.startswith("0x"), F.when(_only(_HEX, digits), _unsigned_hex_to_decimal(hz)))
-        .when(_plain_integer(t), t.try_cast(AMOUNT_TYPE))
-        .when(t.rlike(DECIMAL_LITERAL), _integer_text(t, 38).try_cast(AMOUNT_TYPE))
-        .otherwise(F.lit(None).cast(AMOUNT_TYPE))
-    )
-
-
 def with_parsed(df: DataFrame, specs: list[tuple[str, str, Column | str]]) -> DataFrame:
     """Add parsed columns: ``specs`` are ``(output name, "long" | "amount", source)``.
 
-    Same results as ``parse_long`` / ``parse_amount``, but the trimmed text and its hex digits are
-    computed once per row in a projection of their own. Spark keeps that projection separate
-    because its expressions are referenced several times and are not cheap, so the branches of
-    the parse read plain columns instead of re-running the string functions.
+    Same results as ``parse_long`` / ``parse_amount``, but the trimmed text, its hex digits and
+    its spelling are computed once per row in projections of their own. Spark keeps those
+    projections separate because their expressions are referenced several times and are not
+    cheap, so the branches of the parse read plain columns instead of re-running string
+    functions.
     """
     trimmed = [strip_outer_space(F.col(src) if isinstance(src, str) else src).alias(f"__t_{out}") for out, _, src in specs]
     staged = df.select("*", *trimmed)
     parts = []
     for out, kind, _ in specs:
         t = F.col(f"__t_{out}")
-        digits = F.substring(t, 3, 64 if kind == "amount" else 1 << 30)
-        parts += [digits.alias(f"__d_{out}"), _strip_zeros(digits).alias(f"__z_{out}")]
+        digits = _hex_digits(t, kind)
+        parts += [_strip_zeros(digits).alias(f"__z_{out}"), _spelling(t, digits).alias(f"__k_{out}")]
     staged = staged.select("*", *parts)
     finals = []
     for out, kind, _ in specs:
-        t, d, z = F.col(f"__t_{out}"), F.col(f"__d_{out}"), F.col(f"__z_{out}")
-        expr = _amount_from_parts(t, d, z) if kind == "amount" else _long_from_parts(t, d, z)
+        t, z, k = F.col(f"__t_{out}"), F.col(f"__z_{out}"), F.col(f"__k_{out}")
+        expr = _amount_from_parts(t, z, k) if kind == "amount" else _long_from_parts(t, z, k)
         finals.append(expr.alias(out))
-    temps = [f"__{p}_{out}" for out, _, _ in specs for p in ("t", "d", "z")]
-    keep = [c for c in df.columns if c not in {out for out, _, _ in specs}]
-    return staged.select(*keep, *finals).drop(*[c for c in temps if c in staged.columns and c not in keep])
+    outs = {out for out, _, _ in specs}
+    keep = [c for c in df.columns if c not in outs]
+    return staged.select(*keep, *finals)

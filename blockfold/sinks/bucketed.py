@@ -101,8 +101,12 @@ class BucketedTable:
         """
         lo, hi = bucket_range(start, end, self.bucket_size)
         touched = self.read_all().filter(F.col(BUCKET_COL).between(lo, hi)).drop(BUCKET_COL)
-        outside = touched.filter(~F.col(self.block_col).between(start, end))
         inside = batch.filter(F.col(self.block_col).between(start, end))
+        if touched.limit(1).count() == 0:
+            # Nothing stored in the touched buckets: the batch is their whole new content.
+            self.append(inside)
+            return
+        outside = touched.filter(~F.col(self.block_col).between(start, end))
         staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
         self._with_bucket(outside.unionByName(inside)).write.mode("overwrite").partitionBy(
             BUCKET_COL
