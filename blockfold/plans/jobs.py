@@ -113,9 +113,7 @@ def conform_landing_blocks_job(spark: SparkSession, root: str) -> DataFrame:
     """Land block headers with insert-if-absent (a rerun adds nothing); returns the landing table."""
     raw = _raw(spark, root)
     store = rel.LandingStore(spark, run_dir(spark, "landing")).create()
-    batch = landing.conform_landing_blocks(raw.blocks)
-    store.insert_blocks(batch)
-    store.insert_blocks(batch)
+    store.insert_blocks(landing.conform_landing_blocks(raw.blocks))
     return store.read("blocks")
 
 

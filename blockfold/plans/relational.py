@@ -56,9 +56,9 @@ def typed_batch_from_flat(
     )
 
 
-def batch_from_lines(lines: DataFrame) -> Batch:
-    """Parse indexer lines and flatten them into a typed batch."""
-    docs = documents.documents(lines)
+def batch_from_lines(lines: DataFrame, docs: DataFrame | None = None) -> Batch:
+    """Parse indexer lines and flatten them into a typed batch (``docs``: already parsed)."""
+    docs = documents.documents(lines) if docs is None else docs
     batch = typed_batch_from_flat(
         documents.flatten_blocks(docs),
         documents.flatten_transactions(docs),
@@ -182,10 +182,18 @@ def load_landing_from_raw(store: LandingStore, raw: RawTables) -> dict[str, int]
 
 
 def ingest_lines(store: LandingStore, lines: DataFrame, pipeline: str = ELT_PIPELINE) -> dict[str, int]:
-    """Parse, flatten and land indexer lines; then commit the offset to the last block received."""
-    batch = batch_from_lines(lines)
-    added = store.land(batch)
-    last = batch.last_block.collect()[0][0] if batch.last_block is not None else None
+    """Parse, flatten and land indexer lines; then commit the offset to the last block received.
+
+    The lines are parsed once: the parsed documents are kept for the four landings and the
+    offset, then released.
+    """
+    docs = documents.documents(lines).persist()
+    try:
+        batch = batch_from_lines(lines, docs)
+        added = store.land(batch)
+        last = batch.last_block.collect()[0][0]
+    finally:
+        docs.unpersist()
     store.commit_offset(pipeline, last)
     return added
 
