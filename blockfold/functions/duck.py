@@ -1,8 +1,8 @@
-"""DuckDB spellings of the parsing rules, for the reference SQL that tests compare jobs with.
+"""DuckDB spellings of the parsing rules, for the SQL that tests compare jobs with.
 
 Each builder takes a SQL expression (usually a column name) and returns a DuckDB expression with
 the same meaning as the Spark column function of the same name in ``numbers`` and ``chain``.
-They are only used to write the reference SQL constants that sit beside each job.
+They are only used to write the SQL constants that sit beside each job.
 """
 
 from __future__ import annotations

@@ -93,7 +93,7 @@ def blocks_one_per_height(clean: DataFrame) -> DataFrame:
     return least_row_per_key(clean, ["number"], order=["hash", "timestamp", "gas_used", "gas_limit"])
 
 
-# Reference SQL (DuckDB) for the cleaning jobs, over the raw tables registered as views.
+# DuckDB SQL stating the same results, over the raw tables registered as views (used by tests).
 CLEAN_TRANSACTIONS_SQL = f"""
 WITH typed AS (
   SELECT hash, block_number, transaction_index, from_address, to_address,

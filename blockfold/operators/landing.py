@@ -131,7 +131,7 @@ def assign_log_ids(raw_logs: DataFrame) -> DataFrame:
     return with_ids.select("log_id", *LOG_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL stating the same results over the raw tables (used by tests).
 CONFORM_LANDING_BLOCKS_SQL = f"""
 WITH typed AS (
   SELECT number AS block_number, timestamp, hash AS block_hash,

@@ -315,7 +315,7 @@ def approx_gas_price_quantiles(clean_transactions: DataFrame, landing_blocks: Da
     )
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL stating the same results over the raw tables (used by tests).
 ELT_TOKEN_TRANSFERS_SQL = f"""
 SELECT t.log_id, t.transaction_hash, t.block_number, b.block_timestamp, t.from_address, t.to_address,
        t.token_address, t.raw_amount, t.symbol, t.decimals

@@ -188,7 +188,7 @@ def unparseable_amounts(raw_transactions: DataFrame, raw_traces: DataFrame) -> D
     return bad(raw_transactions, "transactions", "hash").unionByName(bad(raw_traces, "traces", "transaction_hash"))
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# DuckDB SQL stating the same results over the raw tables (used by tests).
 ORPHAN_BLOCKS_SQL = """
 SELECT number, count(*) AS n_hashes, list_sort(list(hash)) AS hashes
 FROM (SELECT DISTINCT number, hash FROM raw_blocks WHERE hash IS NOT NULL)

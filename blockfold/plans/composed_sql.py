@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs whose results are stated by composing the operator SQL.
+"""DuckDB SQL for jobs whose results are stated by composing the operators' SQL (used by tests).
 
 Each constant computes, over the raw tables registered as views, what the job of the same name
 returns. Tests compare the jobs with them.

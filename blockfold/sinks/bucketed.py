@@ -115,7 +115,7 @@ class BucketedTable:
         kept_buckets = {
             r[0] for r in staged.select(BUCKET_COL).distinct().collect()
         }
-        self._swap(staged, [b for b in range(lo, hi + 1) if b not in kept_buckets])
+        self._swap(staged, list(range(lo, hi + 1)), [b for b in range(lo, hi + 1) if b not in kept_buckets])
 
     def replace_blocks(self, rows: DataFrame, blocks: DataFrame, staging_root: str) -> None:
         """Make the rows of the block numbers in ``blocks`` (column ``block_number``) exactly ``rows``.
@@ -135,9 +135,9 @@ class BucketedTable:
         self._with_bucket(kept.unionByName(fresh)).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
         staged = self.spark.read.schema(self.stored_schema).parquet(staging)
         kept_buckets = {r[0] for r in staged.select(BUCKET_COL).distinct().collect()}
-        self._swap(staged, [b for b in buckets if b not in kept_buckets])
+        self._swap(staged, buckets, [b for b in buckets if b not in kept_buckets])
 
-    def _swap(self, staged: DataFrame, emptied: list[int]) -> None:
+    def _swap(self, staged: DataFrame, touched: list[int], emptied: list[int]) -> None:
         name = f"blockfold_swap_{uuid.uuid4().hex[:12]}"
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
         self.spark.sql(
@@ -145,7 +145,9 @@ class BucketedTable:
             f"PARTITIONED BY ({BUCKET_COL}) LOCATION '{self.path}'"
         )
         try:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            # Only the touched buckets are registered, so a table with many buckets is not listed.
+            specs = " ".join(f"PARTITION ({BUCKET_COL} = {b})" for b in touched)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
             with _dynamic_overwrite(self.spark):
                 staged.write.mode("overwrite").insertInto(name)
             nulls = ", ".join(
@@ -202,7 +204,8 @@ def replace_partitions(
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE {name} ({cols}, `{part_col}` string) USING parquet PARTITIONED BY (`{part_col}`) LOCATION '{path}'")
     try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        specs = " ".join(f"PARTITION (`{part_col}` = '{k.replace(chr(39), chr(39) * 2)}')" for k in keys)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
         ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(part_col).cast("string"))
         staged_keys = {r[0] for r in ordered.select(part_col).distinct().collect()}
         with _dynamic_overwrite(spark):

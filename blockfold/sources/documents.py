@@ -203,7 +203,7 @@ def replayed_documents(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over block_documents.
+# DuckDB SQL stating the same results over block_documents (used by tests).
 _DOCS_SQL = """
 WITH lines AS (
   SELECT line_id, request_from, request_to, received_at, line,
@@ -267,7 +267,7 @@ GROUP BY 1, 2 HAVING count(*) >= 2
 
 
 def _duck_hex_text(v: str) -> str:
-    # DuckDB has no integer beyond 128 bits, so this reference spelling covers quantities below
+    # DuckDB has no integer beyond 128 bits, so this SQL spelling covers quantities below
     # 2^128; the Spark job itself is exact at any width.
     return (
         f"(CASE WHEN {v} IS NULL OR {v} = '' THEN '0' ELSE CAST(TRY_CAST('0x' || "

@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with DuckDB reference SQL as multisets of canonical rows."""
+"""Compare a Spark DataFrame with DuckDB SQL as multisets of canonical rows."""
 
 from __future__ import annotations
 
@@ -87,6 +87,6 @@ def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None
         extra = list((got - want).elements())[:5]
         missing = list((want - got).elements())[:5]
         raise AssertionError(
-            f"rows differ: spark {sum(got.values())} vs reference {sum(want.values())}\n"
-            f"only in spark: {extra}\nonly in reference: {missing}"
+            f"rows differ: spark {sum(got.values())} vs sql {sum(want.values())}\n"
+            f"only in spark: {extra}\nonly in sql: {missing}"
         )

@@ -1,6 +1,6 @@
 from blockfold.operators import clean
 from blockfold.sources.tables import RawTables
-from tests.oracle import assert_same, duck_for
+from tests.sqlcheck import assert_same, duck_for
 
 
 def test_clean_transactions(spark, table_dir):

@@ -1,6 +1,6 @@
 from blockfold.sources import documents
 from blockfold.sources.tables import RawTables
-from tests.oracle import assert_same, duck_for
+from tests.sqlcheck import assert_same, duck_for
 
 
 def test_parse_block_documents(spark, table_dir):

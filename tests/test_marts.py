@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from blockfold.operators import clean, landing, marts, transfers
 from blockfold.sources.tables import RawTables
-from tests.oracle import assert_same, duck_for
+from tests.sqlcheck import assert_same, duck_for
 
 
 def _elt(raw):

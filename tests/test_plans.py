@@ -13,7 +13,7 @@ from blockfold.plans import transfer_pipeline as tp
 from blockfold.sinks.bucketed import BucketedTable
 from blockfold.sources import documents
 from blockfold.sources.tables import RawTables
-from tests.oracle import spark_rows
+from tests.sqlcheck import spark_rows
 
 
 def _tmp():

@@ -2,7 +2,7 @@ import pytest
 
 from blockfold.operators import clean, marts, offsets, quality, transfers
 from blockfold.sources.tables import RawTables
-from tests.oracle import assert_same, duck_for
+from tests.sqlcheck import assert_same, duck_for
 
 
 def test_orphan_blocks(spark, table_dir):
