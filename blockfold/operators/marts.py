@@ -270,6 +270,36 @@ def token_symbol_collisions(token_metadata: DataFrame) -> DataFrame:
     )
 
 
+def block_gas_utilisation(landing_blocks: DataFrame) -> DataFrame:
+    """Per UTC day: landed blocks, total gas used, total gas limit and their ratio.
+
+    Blocks whose gas fields did not parse add to the block count but not to the sums; the ratio
+    is NULL for a day without any parsed limit.
+    """
+    per_day = landing_blocks.groupBy(utc_day(F.col("block_timestamp")).alias("activity_date")).agg(
+        F.count(F.lit(1)).alias("n_blocks"),
+        F.sum("gas_used").alias("total_gas_used"),
+        F.sum("gas_limit").alias("total_gas_limit"),
+    )
+    ratio = F.try_divide(F.col("total_gas_used").cast("double"), F.col("total_gas_limit").cast("double"))
+    return per_day.select("activity_date", "n_blocks", "total_gas_used", "total_gas_limit", ratio.alias("utilisation"))
+
+
+def reorg_affected_transfers(fact: DataFrame, raw_blocks: DataFrame) -> DataFrame:
+    """Transfers of the fact at heights that carry more than one block hash (reload these first).
+
+    Heights with two or more distinct non-NULL hashes are found per height (a small table) and
+    the fact rows at those heights are kept with ``n_hashes`` attached.
+    """
+    heights = (
+        raw_blocks.filter(F.col("hash").isNotNull())
+        .groupBy(F.col("number").alias("block_number"))
+        .agg(F.count_distinct("hash").alias("n_hashes"))
+        .filter(F.col("n_hashes") >= 2)
+    )
+    return fact.join(heights, "block_number").select(*UNIFIED_COLUMNS, "block_timestamp", "n_hashes")
+
+
 def _estimate(col: str) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
 
@@ -409,3 +439,16 @@ TOKEN_SYMBOL_COLLISIONS_SQL = """
 SELECT symbol, count(DISTINCT token_address) AS n_tokens FROM token_metadata
 WHERE symbol IS NOT NULL GROUP BY 1 HAVING count(DISTINCT token_address) >= 2
 """
+
+BLOCK_GAS_UTILISATION_SQL = f"""
+SELECT {duck.utc_day('block_timestamp')} AS activity_date, count(*) AS n_blocks,
+       CAST(sum(gas_used) AS BIGINT) AS total_gas_used, CAST(sum(gas_limit) AS BIGINT) AS total_gas_limit,
+       CAST(sum(gas_used) AS DOUBLE) / nullif(CAST(sum(gas_limit) AS DOUBLE), 0) AS utilisation
+FROM ({CONFORM_LANDING_BLOCKS_SQL}) b GROUP BY 1
+"""
+
+REORG_AFFECTED_TRANSFERS_SQL = f"""
+SELECT f.*, h.n_hashes FROM ({ETL_FACT_TRANSFERS_SQL}) f
+JOIN (SELECT number, count(DISTINCT hash) AS n_hashes FROM raw_blocks WHERE hash IS NOT NULL
+      GROUP BY number HAVING count(DISTINCT hash) >= 2) h ON f.block_number = h.number
+"""

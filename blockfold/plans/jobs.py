@@ -402,3 +402,17 @@ def incremental_refresh_marts_job(spark: SparkSession, root: str) -> DataFrame:
     mart_path = f"{base}/daily_token_activity"
     incremental.write_full_mart(spark, store, raw.token_metadata, mart_path)
     return incremental.refresh_after_landing(spark, store, raw.documents, raw.token_metadata, mart_path, f"{base}/scratch")
+
+
+def block_gas_utilisation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: landed blocks, gas used, gas limit and utilisation."""
+    return marts.block_gas_utilisation(landing.conform_landing_blocks(_raw(spark, root).blocks))
+
+
+def reorg_affected_transfers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers at heights landed with more than one block hash, to reload those ranges first."""
+    raw = _raw(spark, root)
+    native = transfers.internal_eth_transfers(clean.clean_traces(raw.traces))
+    enriched = transfers.enrich_token_transfers(transfers.decode_token_transfers(raw.logs), raw.token_metadata)
+    fact = marts.etl_fact_transfers(transfers.unified_transfers(native, transfers.erc20_transfers(enriched)), clean.clean_blocks(raw.blocks))
+    return marts.reorg_affected_transfers(fact, raw.blocks)

@@ -172,10 +172,13 @@ class LandingStore:
 
 
 def load_landing_from_raw(store: LandingStore, raw: RawTables) -> dict[str, int]:
-    """Initial landing of the raw tables (typed, deduplicated, with ids) into empty tables."""
+    """Initial landing of the raw tables (typed, deduplicated, with ids) into a new, empty store.
+
+    The store holds nothing yet, so rows are appended without the insert-if-absent anti-joins.
+    """
     return {
-        "blocks": store.insert_blocks(landing.conform_landing_blocks(raw.blocks)),
-        "transactions": store.insert_transactions(clean.clean_transactions(raw.transactions)),
+        "blocks": store._append_counted("blocks", landing.conform_landing_blocks(raw.blocks)),
+        "transactions": store._append_counted("transactions", clean.clean_transactions(raw.transactions)),
         "traces": store._append_counted("traces", landing.assign_trace_ids(raw.traces)),
         "logs": store._append_counted("logs", landing.assign_log_ids(raw.logs)),
     }

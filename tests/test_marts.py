@@ -140,3 +140,17 @@ def test_approx_gas_price_quantiles_rank_within_one_percent(spark, table_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_block_gas_utilisation(spark, table_dir):
+    raw = RawTables(spark, table_dir)
+    df = marts.block_gas_utilisation(landing.conform_landing_blocks(raw.blocks))
+    assert_same(df, duck_for(table_dir), marts.BLOCK_GAS_UTILISATION_SQL)
+
+
+def test_reorg_affected_transfers(spark, table_dir):
+    raw = RawTables(spark, table_dir)
+    native = transfers.internal_eth_transfers(clean.clean_traces(raw.traces))
+    unified = transfers.unified_transfers(native, transfers.erc20_transfers(_enriched(raw)))
+    fact = marts.etl_fact_transfers(unified, clean.clean_blocks(raw.blocks))
+    assert_same(marts.reorg_affected_transfers(fact, raw.blocks), duck_for(table_dir), marts.REORG_AFFECTED_TRANSFERS_SQL)
