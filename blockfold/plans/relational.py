@@ -113,18 +113,18 @@ class LandingStore:
         return int(obs.get["n"])
 
     def insert_blocks(self, batch: DataFrame) -> int:
-        fresh = batch.join(self.read("blocks").select("block_number"), "block_number", "left_anti")
-        return self._append_counted("blocks", fresh)
+        return self._append_counted("blocks", new_rows(batch, self.read("blocks"), ["block_number"]))
 
     def insert_transactions(self, batch: DataFrame) -> int:
-        fresh = batch.join(self.read("transactions").select("hash"), "hash", "left_anti")
-        return self._append_counted("transactions", fresh)
+        return self._append_counted("transactions", new_rows(batch, self.read("transactions"), ["hash"]))
 
     def _insert_with_ids(self, name: str, batch: DataFrame, key: list[str], id_col: str, order: list[str], slices) -> int:
         stored = self.read(name)
         fresh = new_rows(batch, stored.drop(id_col), key, null_key="transaction_hash")
+        lo, hi = batch.agg(F.min("block_number"), F.max("block_number")).collect()[0]
+        in_range = self.table(name).read(lo, hi) if lo is not None else stored.limit(0)
         base = (
-            stored.join(fresh.select("block_number").distinct(), "block_number", "left_semi")
+            in_range.join(fresh.select("block_number").distinct(), "block_number", "left_semi")
             .groupBy("block_number")
             .agg(F.max(F.col(id_col) - F.col("block_number") * F.lit(ID_BLOCK_SHIFT)).alias("_base"))
         )

@@ -27,9 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from blockfold.functions.chain import block_bucket
+from blockfold.operators.joins import bounded_broadcast
 
 BUCKET_COL = "block_bucket"
 DEFAULT_BUCKET_SIZE = 1000
+# Distinct keys of one landing batch broadcast to filter the stored keys (about 100 bytes each).
+MAX_BROADCAST_BATCH_KEYS = 2_000_000
 
 
 @contextmanager
@@ -173,6 +176,18 @@ def _and(conds: list[Column]) -> Column:
     return out
 
 
+def stored_keys_in_batch(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Stored keys that also occur in ``batch``, without shuffling the stored table.
+
+    A batch (a landing run or micro-batch) is small next to the stored history. Its distinct
+    keys are broadcast when a bounded count shows they are few, so the stored key columns are
+    filtered where they are scanned; only matches travel on. A batch above the bound falls back
+    to a shuffle join.
+    """
+    keys = batch.select(*key).distinct()
+    return stored.select(*key).join(bounded_broadcast(keys, MAX_BROADCAST_BATCH_KEYS), key, "left_semi")
+
+
 def new_rows(batch: DataFrame, stored: DataFrame, key: list[str], null_key: str | None = None) -> DataFrame:
     """Rows of ``batch`` whose key is not stored (``left_anti``).
 
@@ -180,10 +195,10 @@ def new_rows(batch: DataFrame, stored: DataFrame, key: list[str], null_key: str
     rows on every column, NULL-safely: such rows never conflict unless identical.
     """
     if null_key is None:
-        return batch.join(stored.select(*key), key, "left_anti")
+        return batch.join(stored_keys_in_batch(stored, batch, key), key, "left_anti")
     keyed = batch.filter(F.col(null_key).isNotNull())
     unkeyed = batch.filter(F.col(null_key).isNull())
-    stored_keyed = stored.filter(F.col(null_key).isNotNull()).select(*key)
+    stored_keyed = stored_keys_in_batch(stored.filter(F.col(null_key).isNotNull()), keyed, key)
     stored_unkeyed = stored.filter(F.col(null_key).isNull()).select(*batch.columns)
     fresh_keyed = keyed.join(stored_keyed, key, "left_anti")
     cond = null_safe_key_match(unkeyed, stored_unkeyed, batch.columns)

@@ -30,7 +30,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from blockfold import schemas
 from blockfold.functions.chain import utc_day
 from blockfold.operators import clean, landing, marts, transfers
-from blockfold.sinks.bucketed import DEFAULT_BUCKET_SIZE, BucketedTable, replace_partitions
+from blockfold.operators.joins import bounded_broadcast
+from blockfold.sinks.bucketed import DEFAULT_BUCKET_SIZE, MAX_BROADCAST_BATCH_KEYS, BucketedTable, replace_partitions
 
 DAY_KEY = "day_key"
 NULL_DAY = "none"
@@ -41,6 +42,11 @@ SOURCE_SCHEMAS = {
 }
 
 
+def _small(keys: DataFrame) -> DataFrame:
+    """Broadcast a micro-batch's keys when a bounded count shows they are few."""
+    return bounded_broadcast(keys, MAX_BROADCAST_BATCH_KEYS)
+
+
 def _day_key(ts: F.Column) -> F.Column:
     return F.coalesce(F.date_format(utc_day(ts), "yyyy-MM-dd"), F.lit(NULL_DAY))
 
@@ -133,9 +139,9 @@ class ChainMartStream:
 
     def _facts_for_blocks(self, affected: DataFrame) -> DataFrame:
         logs = self.state("logs").read()
-        in_blocks = logs.join(affected, "block_number", "left_semi")
+        in_blocks = logs.join(_small(affected), "block_number", "left_semi")
         keys = in_blocks.filter(F.col("transaction_hash").isNotNull()).select("transaction_hash", "log_index").distinct()
-        candidates = logs.join(keys, ["transaction_hash", "log_index"], "left_semi").unionByName(
+        candidates = logs.join(_small(keys), ["transaction_hash", "log_index"], "left_semi").unionByName(
             in_blocks.filter(F.col("transaction_hash").isNull())
         )
         landed = landing.assign_log_ids(candidates).join(affected, "block_number", "left_semi")
@@ -202,7 +208,7 @@ class ChainMartStream:
             logs = new["logs"]
             stored = self.state("logs").read()
             keys = logs.filter(F.col("transaction_hash").isNotNull()).select("transaction_hash", "log_index")
-            sharing = stored.join(keys, ["transaction_hash", "log_index"], "left_semi").select("block_number")
+            sharing = stored.join(_small(keys.distinct()), ["transaction_hash", "log_index"], "left_semi").select("block_number")
             affected_parts += [logs.select("block_number"), sharing]
         if "blocks" in new:
             affected_parts.append(new["blocks"].select(F.col("number").alias("block_number")))
@@ -210,7 +216,8 @@ class ChainMartStream:
         if "transactions" in new:
             tx = new["transactions"]
             stored_tx = self.state("transactions").read()
-            sharing_tx = stored_tx.join(tx.select("hash").filter(F.col("hash").isNotNull()), "hash", "left_semi").select("block_number")
+            tx_keys = tx.select("hash").filter(F.col("hash").isNotNull()).distinct()
+            sharing_tx = stored_tx.join(_small(tx_keys), "hash", "left_semi").select("block_number")
             tx_blocks = tx.select("block_number").unionByName(sharing_tx)
 
         scratch = f"{self.root}/_scratch"
