@@ -145,8 +145,23 @@ class LandingStore:
             "logs", batch, ["transaction_hash", "log_index"], "log_id", landing.LOG_ID_ORDER, landing.log_slices()
         )
 
+    def stage(self, batch: Batch) -> Batch:
+        """Write the typed batch once below the store, so landing reads it instead of recomputing.
+
+        Landing uses the batch several times (key checks, anti-joins, id ranking); reading the
+        written batch keeps its parsing and deduplication to one pass and cuts its lineage.
+        """
+        folder = f"{self.root}/_incoming/{uuid.uuid4().hex[:12]}"
+        staged = {}
+        for name in LANDING_TABLES:
+            df = getattr(batch, name)
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+            staged[name] = self.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return Batch(last_block=batch.last_block, **staged)
+
     def land(self, batch: Batch) -> dict[str, int]:
         """Insert-if-absent of a typed batch into all four tables; rows added per table."""
+        batch = self.stage(batch)
         return {
             "blocks": self.insert_blocks(batch.blocks),
             "transactions": self.insert_transactions(batch.transactions),
