@@ -51,9 +51,8 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*MART_COLUMNS)
 
 
-def _touched_blocks(store: LandingStore, lines: DataFrame, scratch: str) -> DataFrame:
-    """Block numbers that landing ``lines`` would add logs or headers to (materialised)."""
-    batch = batch_from_lines(lines)
+def _touched_blocks(store: LandingStore, batch, scratch: str) -> DataFrame:
+    """Block numbers that landing ``batch`` would add logs or headers to (materialised)."""
     stored_logs = store.read("logs").drop("log_id")
     new_logs = new_rows(batch.logs, stored_logs, ["transaction_hash", "log_index"], null_key="transaction_hash")
     new_blocks = batch.blocks.join(store.read("blocks").select("block_number"), "block_number", "left_anti")
@@ -66,9 +65,9 @@ def refresh_after_landing(
     spark: SparkSession, store: LandingStore, lines: DataFrame, token_cache: DataFrame, mart_path: str, scratch: str
 ) -> DataFrame:
     """Land ``lines`` and bring the stored daily token mart up to date; returns the stored mart."""
-    touched = _touched_blocks(store, lines, f"{scratch}/touched_blocks")
-    batch = batch_from_lines(lines)
-    store.land(batch)
+    batch = store.stage(batch_from_lines(lines))
+    touched = _touched_blocks(store, batch, f"{scratch}/touched_blocks")
+    store.land(batch, staged=True)
 
     blocks = store.read("blocks")
     days = touched.join(blocks, "block_number", "left").select(utc_day(F.col("block_timestamp")).alias("activity_date"))

@@ -159,9 +159,12 @@ class LandingStore:
             staged[name] = self.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
         return Batch(last_block=batch.last_block, **staged)
 
-    def land(self, batch: Batch) -> dict[str, int]:
-        """Insert-if-absent of a typed batch into all four tables; rows added per table."""
-        batch = self.stage(batch)
+    def land(self, batch: Batch, staged: bool = False) -> dict[str, int]:
+        """Insert-if-absent of a typed batch into all four tables; rows added per table.
+
+        ``staged`` says the batch already comes from ``stage`` (it is then not written again).
+        """
+        batch = batch if staged else self.stage(batch)
         return {
             "blocks": self.insert_blocks(batch.blocks),
             "transactions": self.insert_transactions(batch.transactions),
