@@ -39,13 +39,10 @@ WHITESPACE = (
     + "".join(chr(c) for c in range(0x2000, 0x200B))
     + "\u2028\u2029\u202f\u205f\u3000"
 )
-OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 OTHER_SPACE_AT_EDGE = r"(?U)^[\s\x1c-\x1f]|[\s\x1c-\x1f]$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 # How a trimmed value is spelled: the branch of the parse it takes.
 HEX, PLAIN, LITERAL = 1, 2, 3
-_DIGITS = "0123456789"
-_HEX = "0123456789abcdefABCDEF"
 
 
 def strip_outer_space(c: Column) -> Column:
@@ -58,11 +55,6 @@ def strip_outer_space(c: Column) -> Column:
     return F.when(spaced.rlike(OTHER_SPACE_AT_EDGE), F.btrim(spaced, F.lit(WHITESPACE))).otherwise(spaced)
 
 
-def _only(chars: str, c: Column) -> Column:
-    """True when ``c`` is non-empty and made only of ``chars`` (one pass, no regex)."""
-    return (F.length(c) > 0) & (F.translate(c, chars, "") == "")
-
-
 def _strip_zeros(c: Column) -> Column:
     return F.ltrim(c, F.lit("0"))
 

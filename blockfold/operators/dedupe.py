@@ -56,7 +56,3 @@ def least_row_per_key(
     return reduced.select(
         *[F.col(f"_least._v{i}").alias(c) for i, c in enumerate(ranked)]
     ).select(*columns)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()

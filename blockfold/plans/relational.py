@@ -22,14 +22,12 @@ from pyspark.sql import functions as F
 
 from blockfold import schemas
 from blockfold.operators import clean, landing, marts, tokens, transfers
-from blockfold.operators.dedupe import least_row_per_key
 from blockfold.operators.ids import ID_BLOCK_SHIFT, rank_within_group
 from blockfold.sinks.bucketed import DEFAULT_BUCKET_SIZE, BucketedTable, new_rows
 from blockfold.sources import documents
 from blockfold.sources.tables import RawTables
 
 LANDING_TABLES = ("blocks", "transactions", "traces", "logs")
-PUBLISHED_TABLES = ("tokens", "token_transfers", "native_transfers", "daily_token_activity", "daily_network_activity")
 ELT_PIPELINE = "marts_elt"
 
 
@@ -300,8 +298,3 @@ def replace_range_from_lines(
     if bounds[0] is not None:
         table.replace_range(batch, int(bounds[0]), int(bounds[1]), staging_root)
     return table.read()
-
-
-def least_batch_transactions(lines: DataFrame) -> DataFrame:
-    docs = documents.documents(lines)
-    return least_row_per_key(clean.type_transactions(documents.flatten_transactions(docs).filter(F.col("hash").isNotNull())), ["hash"])

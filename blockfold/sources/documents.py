@@ -24,7 +24,6 @@ from blockfold.functions.chain import json_int_array_text, json_string_array_tex
 from blockfold.functions.numbers import hex_quantity_text
 from blockfold.schemas import BLOCK_DOCUMENT
 
-PARSED_COLUMNS = ["line_id", "position", "block_number", "block_hash", "n_transactions", "n_traces", "n_logs"]
 
 
 def line_is_document(line: Column) -> Column:
