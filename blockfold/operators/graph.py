@@ -13,19 +13,39 @@ The algorithm is the alternating large-star / small-star iteration of Kiveris et
   ``(s(b), a)`` (unless equal) and ``(s(b), b)``.
 
 Both steps are a grouped minimum (partially aggregated, so a hub address with a large share of
-all edges does not land in one task) and a join back to the edges. The iteration converges to
-stars centred on each component's smallest vertex in O(log^2 n) rounds. Each round's edges are
-checkpointed to the shared checkpoint folder, which bounds lineage and lets a lost executor
-recompute only the current round.
+all edges does not land in one task) and a join back to the edges. As components converge, nearly
+all edges share one centre. The minimum is therefore written before the join: both sides are then
+plain shuffles, and adaptive execution splits the centre's partition. The iteration converges to
+stars centred on each component's smallest vertex in O(log^2 n) rounds. Each step's edges are
+written below the shared checkpoint folder, which bounds lineage and lets a lost executor recompute
+only the current step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from blockfold.session import run_dir
+
 MAX_ROUNDS = 200
 
+Save = Callable[[DataFrame], DataFrame]
+
+
+def _saver(df: DataFrame) -> Save:
+    spark = df.sparkSession
+    folder, count = run_dir(spark, "components"), iter(range(1_000_000))
+
+    def save(table: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(count):04d}"
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    return save
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     return (
@@ -35,31 +55,35 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, save: Save) -> DataFrame:
     both = e.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
         e.select(F.col("b").alias("x"), F.col("a").alias("y"))
     )
-    smallest = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-    moved = e.join(smallest, e["a"] == smallest["x"]).select(F.col("m").alias("a"), "b")
-    return moved.distinct()
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    smallest_below = e.groupBy("b").agg(F.min("a").alias("s"))
-    joined = e.join(smallest_below, "b")
-    to_leaf = joined.filter(F.col("a") != F.col("s")).select(F.col("s").alias("a"), F.col("a").alias("b"))
-    to_self = smallest_below.select(F.col("s").alias("a"), "b")
-    return to_leaf.unionByName(to_self).distinct()
+    smallest = save(both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m")))
+    # The join's result is written before duplicates go, as an aggregate above it would keep its skew.
+    return save(e.join(smallest, e["a"] == smallest["x"]).select(F.col("m").alias("a"), "b")).distinct()
 
 
-def _signature(e: DataFrame) -> tuple[int, int, int]:
-    """Order-free fingerprint of an edge set: size, XOR and bounded sum of row hashes."""
-    row = e.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("a", "b")).alias("x"),
-        F.sum(F.pmod(F.xxhash64("b", "a"), F.lit(2147483647))).alias("s"),
-    ).collect()[0]
-    return int(row["n"]), int(row["x"] or 0), int(row["s"] or 0)
+def _small_star(e: DataFrame, save: Save) -> DataFrame:
+    smallest_below = save(e.groupBy("b").agg(F.min("a").alias("s")))
+    moved = save(
+        e.join(smallest_below, "b").filter(F.col("a") != F.col("s")).select(F.col("s").alias("a"), F.col("a").alias("b"))
+    )
+    return moved.unionByName(smallest_below.select(F.col("s").alias("a"), "b")).distinct()
+
+
+def _signed(e: DataFrame, save: Save) -> tuple[DataFrame, tuple]:
+    """The edges, written, and their order-free fingerprint: size, XOR and bounded sum of row hashes."""
+    seen = Observation()
+    saved = save(
+        e.observe(
+            seen,
+            F.count(F.lit(1)).alias("n"),
+            F.bit_xor(F.xxhash64("a", "b")).alias("x"),
+            F.sum(F.pmod(F.xxhash64("b", "a"), F.lit(2147483647))).alias("s"),
+        )
+    )
+    return saved, tuple(seen.get[k] for k in ("n", "x", "s"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -67,14 +91,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     ``edges`` has columns ``src`` and ``dst``; direction, repeats and self-loops do not matter.
     """
-    e = _canonical(edges).checkpoint()
-    sig = _signature(e)
+    save = _saver(edges)
+    e, signature = _signed(_canonical(edges), save)
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
-        new_sig = _signature(e)
-        if new_sig == sig:
+        if not signature[0]:
+            break
+        before = signature
+        e, signature = _signed(_small_star(save(_large_star(e, save)), save), save)
+        if signature == before:
             break
-        sig = new_sig
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     centers = e.groupBy("b").agg(F.min("a").alias("component"))
