@@ -138,25 +138,25 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 30
     return model
 
 
+def _judged(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The language, its probability and whether the text is rejected."""
+    named = np.array([bool(model and t and _LETTER.search(t)) for t in texts], bool)
+    best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    if model and named.any():
+        p = model.probabilities([letters(t) for t, k in zip(texts, named, strict=True) if k])
+        best[named], score[named] = p.argmax(axis=1), p.max(axis=1)
+    languages = [model.languages[i] if model and k else UNKNOWN for i, k in zip(best, named, strict=True)]
+    return languages, score, ~named | (score < (model.threshold if model else 0.0))
+
+
 def _scorer(model: LanguageModel | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                texts = part["text"].to_pylist()
-                named = np.array([bool(model and t and _LETTER.search(t)) for t in texts], bool)
-                best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-                if model and named.any():
-                    p = model.probabilities([letters(t) for t, k in zip(texts, named, strict=True) if k])
-                    best[named], score[named] = p.argmax(axis=1), p.max(axis=1)
-                names = model.languages if model else []
+                languages, score, rejected = _judged(model, part["text"].to_pylist())
                 yield pa.record_batch(
-                    {
-                        "doc_id": part["doc_id"],
-                        "lang_pred": pa.array([names[i] if k else UNKNOWN for i, k in zip(best, named, strict=True)], pa.string()),
-                        "score": pa.array(score),
-                        "rejected": pa.array(~named | (score < (model.threshold if model else 0.0))),
-                    }
+                    {"doc_id": part["doc_id"], "lang_pred": pa.array(languages, pa.string()), "score": pa.array(score), "rejected": pa.array(rejected)}
                 )
 
     return run
@@ -181,6 +181,18 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
     return scored.select("doc_id", (fold() == HELD_OUT).alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def accepted(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``identify`` does not reject, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                yield part.filter(pa.array(~_judged(model, part[text_col].to_pylist())[2]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def language_job(spark: SparkSession, root: str) -> DataFrame:
     """Identify the language of all documents below ``root``."""
     docs = read_table(spark, root, "documents")
