@@ -8,7 +8,8 @@ texts. Bytes are compared as they are, so no digest decides equality.
 Digits grow by a constant factor, which keeps the number of rounds logarithmic in the longest text.
 Each round is a grouped count, combined before the shuffle, and a join back to the documents that
 are left. The counts are written first, so that adaptive execution can split the join on the key of
-a very large group.
+a very large group. The join that carries texts is always a shuffled one, so that its cost follows the
+texts and not the number of shared digits.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def equal_groups(stage: Stage, keyed: DataFrame) -> DataFrame:
         )
         done += width
         split = stage.save(
-            digits.join(shared, key).select(
+            digits.join(shared.hint("merge"), key).select(
                 "doc_id", "n_points", F.col("next").alias("group"), "n_bytes", F.expr(f"substring(rest, {width + 1})").alias("rest")
             )
         )

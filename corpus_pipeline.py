@@ -22,19 +22,19 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def one_of_equal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
     kept = exact_dedup.exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies."""
     kept = ngram_join.similar_documents(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: never, once or twice."""
     taken = mixing.mix(docs, F.array("source")).filter("passes > 0").select("doc_id", "passes")
-    repeated = docs.join(taken, "doc_id").withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes"))))
+    repeated = docs.join(taken.hint("merge"), "doc_id").withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes"))))
     return repeated.select(docs.columns)
 
 
