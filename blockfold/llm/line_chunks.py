@@ -89,13 +89,13 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     repeated = stage.save(listed.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("value"))
     found = stage.save(listed.join(repeated, "value").select("doc_id", "at"))
     wanted = found.groupBy("doc_id").agg(F.collect_list("at").alias("wanted"))
-    bodies = stage.save(texts.join(wanted, "doc_id").mapInArrow(_listed(True), "doc_id long, at int, value string"))
+    bodies = stage.save(texts.join(wanted.hint("merge"), "doc_id").mapInArrow(_listed(True), "doc_id long, at int, value string"))
     first = stage.save(
         bodies.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).filter("n > 1").drop("n")
     )
-    later = stage.save(bodies.join(first, "value").filter(F.struct("doc_id", "at") != F.col("first")).select("doc_id", "at"))
+    later = stage.save(bodies.join(first.hint("merge"), "value").filter(F.struct("doc_id", "at") != F.col("first")).select("doc_id", "at"))
     removed = later.groupBy("doc_id").agg(F.collect_list("at").alias("removed"))
-    return texts.join(removed, "doc_id", "left").mapInArrow(_cleaned, "doc_id long, n_lines long, n_removed long, text string")
+    return texts.join(removed.hint("merge"), "doc_id", "left").mapInArrow(_cleaned, "doc_id long, n_lines long, n_removed long, text string")
 
 
 def remove_repeated_chunks_job(spark: SparkSession, root: str) -> DataFrame:

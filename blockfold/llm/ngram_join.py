@@ -8,12 +8,15 @@ many documents share hardly ever joins them.
 1. Profile all documents: set size, set digest, and the n-grams that are frequent somewhere.
    Documents with equal sets form one class from here on.
 2. Join the prefixes: n-grams that only one set has drop out. Each set is a candidate partner of its
-   list's first set (its pivot), unless sizes or positions rule the pair out.
-3. Verify each candidate pair once against the whole sets, after a suffix filter that compares how
-   the n-grams spread over ranges of the order. Links give first components.
+   list's first set (its pivot), unless sizes or positions rule the pair out. Lists start with
+   different sets, so a large group gets a few pivots and not just one.
+3. Compare how the n-grams of both sets spread over small ranges (the suffix filter), then verify the
+   pairs that are left against the whole sets, once. Links give first components.
 4. In lists that still hold several components, pair the sets outside the largest component with all
-   sets of other components, and verify those pairs. Pairs within one component can't change any
-   component, so a large group of near copies costs one pair for each copy and not all its pairs.
+   sets of other components. All n-grams that two prefixes share meet here, so their number and last
+   places bound the whole intersection; what passes is filtered and verified as before. Pairs within
+   one component can't change any component, so a large group of near copies costs a few pairs for
+   each copy and not all its pairs.
 
 Steps 2 to 4 find every link that joins two components, whatever the sizes of lists.
 """
@@ -36,7 +39,7 @@ PERCENT = 75
 #: Bound of the table of frequent n-grams that every task holds; it only steers the order.
 MAX_FREQUENT = 100_000
 LOCALLY_FREQUENT = 8
-SPREAD = 16
+PIVOTS = 4
 
 
 def shingle_sets(hasher: WordHasher, texts: list[str | None], n: int = N) -> Iterator[np.ndarray]:
@@ -67,8 +70,27 @@ def set_id(grams: np.ndarray) -> int:
     return int(mixed(mixed(grams ^ np.uint64(0xA0761D6478BD642F)).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def spread(grams: np.ndarray) -> bytes:
+    """One bit for each small range of hashes that holds an n-gram; four to eight ranges for each n-gram."""
+    ranges = max(3, int(4 * len(grams) - 1).bit_length())
+    bits = np.zeros(1 << ranges, np.uint8)
+    bits[(grams >> np.uint64(64 - ranges)).astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
+
+
+def most_common(a: bytes, a_size: int, b: bytes, b_size: int) -> int:
+    """The most n-grams two sets can share: each range that only one of them uses holds one that isn't shared."""
+    x, y = (np.unpackbits(np.frombuffer(v, np.uint8)) for v in (a, b))
+    while len(x) > len(y):
+        x = x[::2] | x[1::2]
+    while len(y) > len(x):
+        y = y[::2] | y[1::2]
+    both = int((x & y).sum())
+    return min(a_size - int(x.sum()) + both, b_size - int(y.sum()) + both)
+
+
 def _profiles(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (doc_id, n_shingles, set_id) for documents, and (null, count, n-gram) for frequent n-grams."""
+    """Rows (doc_id, n_shingles, set_id, spread) for documents, and (null, count, n-gram) for frequent n-grams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -76,10 +98,11 @@ def _profiles(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 sets = {}
-                sizes, ids = [], []
+                sizes, ids, spreads = [], [], []
                 for grams in shingle_sets(hasher, part["text"].to_pylist(), n):
                     sizes.append(len(grams))
                     ids.append(set_id(grams))
+                    spreads.append(spread(grams))
                     sets[ids[-1]] = grams
                 grams, seen = np.unique(np.concatenate(list(sets.values())), return_counts=True)
                 often = seen >= LOCALLY_FREQUENT
@@ -88,6 +111,7 @@ def _profiles(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                         "doc_id": pa.concat_arrays([part["doc_id"], pa.nulls(int(often.sum()), pa.int64())]),
                         "n_shingles": pa.array(np.append(np.array(sizes, np.int64), seen[often])),
                         "set_id": pa.array(np.append(np.array(ids, np.int64), grams[often].view(np.int64))),
+                        "spread": pa.array(spreads + [None] * int(often.sum()), pa.binary()),
                     }
                 )
 
@@ -172,10 +196,6 @@ def _links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 # intersection >= percent / 100 * union, for integers
                 need = -(-percent * (len(a) + len(b)) // (100 + percent))
-                most = np.minimum(np.bincount(a >> np.uint64(56), minlength=256), np.bincount(b >> np.uint64(56), minlength=256)).sum()
-                if most < need:
-                    linked.append(False)
-                    continue
                 both = np.sort(np.concatenate([a, b]))
                 linked.append(int((both[1:] == both[:-1]).sum()) >= need)
             yield pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": pa.array(linked, pa.bool_())})
@@ -192,10 +212,73 @@ def _possible(percent: int, size: str, at: str, other_size: str, other_at: str)
     )
 
 
-def _verify(stage: Stage, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    a = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("a_grams"))
-    b = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("b_grams"))
-    return stage.save(pairs.join(a, "a").join(b, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(_links(percent), "a long, b long, linked boolean"))
+def _can_link(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The suffix filter: of pairs (a, b) with sizes and spreads, those that can share enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch[c].to_pylist() for c in ("a_spread", "a_size", "b_spread", "b_size"))
+            keep = [(100 + percent) * most_common(*row) >= percent * (row[1] + row[3]) for row in zip(*columns, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
+def _side(table: DataFrame, name: str) -> DataFrame:
+    """``table`` with set_id renamed to ``name`` and its other columns prefixed by it, for a shuffled join."""
+    return table.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in table.columns if c != "set_id")).hint("merge")
+
+
+class _Verifier:
+    """Finds which candidate pairs link."""
+
+    def __init__(self, stage: Stage, texts: DataFrame, classes: DataFrame, n: int, percent: int) -> None:
+        self.stage, self.texts, self.classes, self.n, self.percent = stage, texts, classes, n, percent
+
+    def __call__(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (src, dst) of ``pairs`` (a, b) that link."""
+        spreads = self.classes.select("set_id", "size", "spread")
+        able = self.stage.save(
+            pairs.join(_side(spreads, "a"), "a").join(_side(spreads, "b"), "b").mapInArrow(_can_link(self.percent), "a long, b long")
+        )
+        ids = able.select(F.col("a").alias("set_id")).union(able.select("b")).distinct()
+        wanted = self.classes.join(ids, "set_id").select(F.col("first").alias("doc_id"))
+        sets = self.stage.save(
+            self.texts.join(wanted.hint("merge"), "doc_id").select("text").mapInArrow(_packed_sets(self.n), "set_id long, grams binary")
+        )
+        both = able.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
+        linked = self.stage.save(both.mapInArrow(_links(self.percent), "a long, b long, linked boolean"))
+        return linked.filter("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+
+def _between_components(stage: Stage, members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components whose prefixes share enough for a link."""
+    placed = members.join(components, members["set_id"] == components["id"]).drop("id")
+    parts = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("k"))
+    largest = parts.groupBy("gram").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("k", "component")).alias("main"))
+    several = stage.save(largest.filter("parts > 1").select("gram", F.col("main.component").alias("main")))
+    rows = stage.save(placed.join(several, "gram"))
+    outside = rows.filter("component != main").alias("x")
+    # Each n-gram that two prefixes share gives one row, whichever component is the largest there.
+    met = outside.join(
+        rows.alias("y"),
+        F.expr(
+            "x.gram = y.gram and x.component != y.component and (y.component = y.main or x.set_id < y.set_id)"
+            f" and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
+        ),
+    )
+    swap = F.col("x.set_id") > F.col("y.set_id")
+    ordered = met.select(
+        F.least("x.set_id", "y.set_id").alias("a"),
+        F.greatest("x.set_id", "y.set_id").alias("b"),
+        (F.col("x.size") + F.col("y.size")).alias("sizes"),
+        F.when(swap, F.col("y.size") - F.col("y.at")).otherwise(F.col("x.size") - F.col("x.at")).alias("a_rest"),
+        F.when(swap, F.col("x.size") - F.col("x.at")).otherwise(F.col("y.size") - F.col("y.at")).alias("b_rest"),
+    )
+    shared = ordered.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.max("sizes").alias("sizes"), F.min("a_rest").alias("a_rest"), F.min("b_rest").alias("b_rest")
+    )
+    return shared.filter(f"{100 + percent} * (n - 1 + least(a_rest, b_rest)) >= {percent} * sizes").select("a", "b")
 
 
 def similar_documents(docs: DataFrame, n: int = N, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,7 +292,7 @@ def similar_documents(docs: DataFrame, n: int = N, percent: int = PERCENT, id_co
     """
     stage = Stage(docs.sparkSession, "ngram-join")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    profiles = stage.save(texts.mapInArrow(_profiles(n), "doc_id long, n_shingles long, set_id long"))
+    profiles = stage.save(texts.mapInArrow(_profiles(n), "doc_id long, n_shingles long, set_id long, spread binary"))
     owned = profiles.filter("doc_id is not null")
     top = (
         profiles.filter("doc_id is null").groupBy("set_id").agg(F.sum("n_shingles").alias("seen"))
@@ -222,44 +305,26 @@ def similar_documents(docs: DataFrame, n: int = N, percent: int = PERCENT, id_co
     lists = stage.save(
         texts.mapInArrow(_prefixes(n, percent, frequent), "gram long, set_id long, size int, at int")
         .repartition("gram")
-        .sortWithinPartitions("gram", "set_id")
+        .sortWithinPartitions("gram", F.xxhash64("set_id", F.pmod("gram", F.lit(PIVOTS))), "set_id")
         .mapInArrow(_shared, ", ".join(f"{c} long" for c in LIST_COLUMNS))
     )
-    pairs = stage.save(
-        lists.filter(_possible(percent, "size", "at", "p_size", "p_at")).select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
+    classes = stage.save(
+        owned.filter("n_shingles > 0").groupBy("set_id")
+        .agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"), F.max("spread").alias("spread"))
     )
+    linked = _Verifier(stage, texts, classes, n, percent)
+    near = lists.filter(_possible(percent, "size", "at", "p_size", "p_at"))
+    links = linked(stage.save(near.select(F.least("pivot", "set_id").alias("a"), F.greatest("pivot", "set_id").alias("b")).distinct()))
     members = lists.select("gram", "set_id", "size", "at").unionByName(
         lists.select("gram", F.col("pivot").alias("set_id"), F.col("p_size").alias("size"), F.col("p_at").alias("at")).distinct()
     )
-    # Sets are needed of one document for each class that shares an n-gram with another.
-    wanted = members.select("set_id").distinct().join(owned.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id").select("doc_id")
-    sets = stage.save(texts.join(wanted, "doc_id").select("text").mapInArrow(_packed_sets(n), "set_id long, grams binary"))
-    first = _verify(stage, pairs, sets, percent)
-    links = first.filter("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    ids = members.select(F.col("set_id").alias("id")).distinct()
+    ids = classes.select(F.col("set_id").alias("id"))
     components = stage.save(connected_components(ids, links))
-
-    placed = members.join(components, members["set_id"] == components["id"]).drop("id")
-    parts = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("k"))
-    mixed_lists = stage.save(parts.groupBy("gram").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("k", "component")).alias("main")).filter("parts > 1").select("gram", F.col("main.component").alias("main")))
-    open_rows = stage.save(placed.join(mixed_lists, "gram"))
-    out = open_rows.filter("component != main").alias("x")
-    rest = (
-        out.join(open_rows.alias("y"), F.expr("x.gram = y.gram and x.component != y.component and (y.component = y.main or x.set_id < y.set_id)"))
-        .filter(_possible(percent, "x.size", "x.at", "y.size", "y.at"))
-        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-        .distinct()
-        .join(first.select("a", "b"), ["a", "b"], "left_anti")
-    )
-    second = _verify(stage, rest, sets, percent)
-    more = second.filter("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    more = linked(stage.save(_between_components(stage, members, components, percent)))
     if not more.isEmpty():
         components = stage.save(connected_components(ids, links.unionByName(more)))
     # Name each component by its smallest document.
-    classes = owned.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    named = stage.save(
-        classes.join(components, classes["set_id"] == components["id"], "left").select("set_id", "first", F.coalesce("component", "set_id").alias("component"))
-    )
+    named = stage.save(classes.join(components, classes["set_id"] == components["id"]).select("set_id", "first", "component"))
     names = stage.save(named.groupBy("component").agg(F.min("first").alias("component_id")))
     labels = stage.save(named.join(names, "component").select("set_id", "component_id"))
     return owned.join(labels, "set_id", "left").select(
