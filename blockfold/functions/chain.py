@@ -14,6 +14,8 @@ TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523
 TRANSFER_TOPICS_PREFIX = '["' + TRANSFER_TOPIC + '"'
 
 WEI_DECIMALS = 18
+_JSON_TEXT = r'(?:"[^"\\]*(?:\\.[^"\\]*)*"|null)'
+STRING_ARRAY = rf"^\s*\[\s*(?:{_JSON_TEXT}\s*(?:,\s*{_JSON_TEXT}\s*)*)?\]\s*$"
 
 
 def col(c: Column | str) -> Column:
@@ -21,8 +23,8 @@ def col(c: Column | str) -> Column:
 
 
 def topics_array(topics: Column | str) -> Column:
-    """Topics JSON text as ``array<string>``; NULL when the text is not a JSON array."""
-    return F.from_json(col(topics), "array<string>")
+    """Topics JSON text as ``array<string>``; NULL when the whole text is not a JSON array of strings."""
+    return F.when(col(topics).rlike(STRING_ARRAY), F.from_json(col(topics), "array<string>"))
 
 
 def topic(topics_arr: Column, i: int) -> Column:

@@ -129,7 +129,7 @@ def elt_daily_network_activity(landing_blocks: DataFrame, landing_transactions:
     tx_per_day = tx.groupBy("activity_date").agg(
         F.count("hash").alias("total_transactions"),
         F.count_distinct("from_address").alias("unique_active_users"),
-        F.sum("gas").alias("total_gas_provided"),
+        F.try_sum("gas").alias("total_gas_provided"),
     )
     return blocks_per_day.join(tx_per_day, "activity_date", "left").select(
         "activity_date",
@@ -278,8 +278,8 @@ def block_gas_utilisation(landing_blocks: DataFrame) -> DataFrame:
     """
     per_day = landing_blocks.groupBy(utc_day(F.col("block_timestamp")).alias("activity_date")).agg(
         F.count(F.lit(1)).alias("n_blocks"),
-        F.sum("gas_used").alias("total_gas_used"),
-        F.sum("gas_limit").alias("total_gas_limit"),
+        F.try_sum("gas_used").alias("total_gas_used"),
+        F.try_sum("gas_limit").alias("total_gas_limit"),
     )
     ratio = F.try_divide(F.col("total_gas_used").cast("double"), F.col("total_gas_limit").cast("double"))
     return per_day.select("activity_date", "n_blocks", "total_gas_used", "total_gas_limit", ratio.alias("utilisation"))

@@ -13,11 +13,15 @@ refresh therefore:
 4. recomputes the mart for exactly those days from the landing tables and swaps those day
    partitions in (a day left without groups loses its partition).
 
-The result equals a full rebuild; only the touched days are read and rewritten.
+The result equals a full rebuild; only the touched days are read and rewritten. Touched blocks are
+recorded before landing and marked as refreshed after the swap. A run that dies in between leaves its
+blocks open, and the next run with the same ``scratch`` folder refreshes their days too.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +61,22 @@ def _touched_blocks(store: LandingStore, batch, scratch: str) -> DataFrame:
     new_logs = new_rows(batch.logs, stored_logs, ["transaction_hash", "log_index"], null_key="transaction_hash")
     new_blocks = batch.blocks.join(store.read("blocks").select("block_number"), "block_number", "left_anti")
     touched = new_logs.select("block_number").unionByName(new_blocks.select("block_number")).distinct()
-    touched.write.mode("overwrite").parquet(scratch)
-    return touched.sparkSession.read.parquet(scratch)
+    run = uuid.uuid4().hex
+    touched.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{scratch}/touched_blocks")
+    return _open_blocks(touched.sparkSession, scratch)
+
+
+def _open_blocks(spark: SparkSession, scratch: str) -> DataFrame:
+    """Touched blocks (block_number, run) of all runs whose days have not been refreshed."""
+    done = spark.createDataFrame([], "run string")
+    _mark_refreshed(done, scratch)
+    refreshed = spark.read.schema("run string").parquet(f"{scratch}/refreshed_runs")
+    touched = spark.read.schema("block_number bigint, run string").parquet(f"{scratch}/touched_blocks")
+    return touched.join(refreshed, "run", "left_anti")
+
+
+def _mark_refreshed(runs: DataFrame, scratch: str) -> None:
+    runs.coalesce(1).write.mode("append").parquet(f"{scratch}/refreshed_runs")  # a row for each run
 
 
 def refresh_after_landing(
@@ -66,7 +84,8 @@ def refresh_after_landing(
 ) -> DataFrame:
     """Land ``lines`` and bring the stored daily token mart up to date; returns the stored mart."""
     batch = store.stage(batch_from_lines(lines))
-    touched = _touched_blocks(store, batch, f"{scratch}/touched_blocks")
+    touched = _touched_blocks(store, batch, scratch)
+    runs = [r[0] for r in touched.select("run").distinct().collect()]
     store.land(batch, staged=True)
 
     blocks = store.read("blocks")
@@ -86,4 +105,5 @@ def refresh_after_landing(
     fresh = marts.elt_daily_token_activity(facts).withColumn(DAY_KEY, day_key())
     schema = read_mart(spark, mart_path).schema
     replace_partitions(spark, mart_path, schema, DAY_KEY, fresh, keys)
+    _mark_refreshed(spark.createDataFrame([(r,) for r in runs], "run string"), scratch)
     return read_mart(spark, mart_path)

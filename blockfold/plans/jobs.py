@@ -81,7 +81,7 @@ def etl_fact_transfers_job(spark: SparkSession, root: str) -> DataFrame:
 
     The fact is published (its range replaced in the stored table) only when validation passes.
     """
-    return tp.run_transfer_pipeline(_run(spark, root, "transfer-pipeline")).fact
+    return tp.run_transfer_pipeline(_run(spark, root, "transfer-pipeline"), strict=False).fact
 
 
 def etl_dim_transactions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -92,20 +92,18 @@ def etl_dim_transactions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_fact_transfers_job(spark: SparkSession, root: str) -> DataFrame:
-    """Validation report of the transfer fact (one pass); a failing rule blocks publication."""
-    run = _run(spark, root, "validate")
-    s1 = tp.stage_clean(run, ("blocks", "traces", "token_transfers"))
-    cache = tp.refresh_token_cache(run, s1["token_transfers"])
-    enriched = tp.stage_enrich(run, s1["token_transfers"], cache)
-    unified = tp.stage_unify(run, s1["traces"], enriched)
-    tp.publish_fact(run, tp.build_fact(unified, s1["blocks"]))
-    rows = [(name, int(n), int(n) == 0) for name, n in run.checks.items()]
-    return spark.createDataFrame(rows, "check_name string, failing_rows bigint, passed boolean")
+    """Validation report of the transfer fact in one pass; nothing is written."""
+    raw = _raw(spark, root)
+    native = transfers.internal_eth_transfers(clean.clean_traces(raw.traces))
+    enriched = transfers.enrich_token_transfers(transfers.decode_token_transfers(raw.logs), raw.token_metadata)
+    unified = transfers.unified_transfers(native, transfers.erc20_transfers(enriched))
+    fact = tp.build_fact(unified, clean.clean_blocks(raw.blocks))
+    return quality.check_report(fact, quality.fact_transfer_checks())
 
 
 def stage_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows produced by each stage output of one pipeline run, counted while writing."""
-    return tp.run_transfer_pipeline(_run(spark, root, "row-counts")).row_counts()
+    return tp.run_transfer_pipeline(_run(spark, root, "row-counts"), strict=False).row_counts()
 
 
 # Relational landing and published tables.

@@ -32,7 +32,6 @@ def shared_dir(spark: SparkSession) -> str:
     )
     if not path:
         path = tempfile.mkdtemp(prefix="blockfold-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, path)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")

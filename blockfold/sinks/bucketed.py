@@ -105,20 +105,17 @@ class BucketedTable:
         lo, hi = bucket_range(start, end, self.bucket_size)
         touched = self.read_all().filter(F.col(BUCKET_COL).between(lo, hi)).drop(BUCKET_COL)
         inside = batch.filter(F.col(self.block_col).between(start, end))
-        if touched.limit(1).count() == 0:
-            # Nothing stored in the touched buckets: the batch is their whole new content.
-            self.append(inside)
-            return
         outside = touched.filter(~F.col(self.block_col).between(start, end))
         staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
         self._with_bucket(outside.unionByName(inside)).write.mode("overwrite").partitionBy(
             BUCKET_COL
         ).parquet(staging)
         staged = self.spark.read.schema(self.stored_schema).parquet(staging)
-        kept_buckets = {
-            r[0] for r in staged.select(BUCKET_COL).distinct().collect()
-        }
-        self._swap(staged, list(range(lo, hi + 1)), [b for b in range(lo, hi + 1) if b not in kept_buckets])
+        # Only buckets that hold rows before or after take part, however wide the range is.
+        stored = self.read_all().filter(F.col(BUCKET_COL).between(lo, hi))
+        before, after = ({r[0] for r in t.select(BUCKET_COL).distinct().collect()} for t in (stored, staged))
+        if before | after:
+            self._swap(staged, sorted(before | after), sorted(before - after))
 
     def replace_blocks(self, rows: DataFrame, blocks: DataFrame, staging_root: str) -> None:
         """Make the rows of the block numbers in ``blocks`` (column ``block_number``) exactly ``rows``.

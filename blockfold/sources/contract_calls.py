@@ -2,8 +2,10 @@
 
 Requests (``token_address``, ``method``, ``selector``) are spread over a bounded number of
 partitions and each task sends them in batches through a caller, so the calls run in parallel
-and no address list passes through the driver. Every call may fail on its own; a failure is a
-row with ``success = false`` and empty data, never a task failure.
+and no address list passes through the driver. Every call may fail on its own, which gives a row
+with ``success = false`` and empty data. When a whole request fails (a timeout, an HTTP error, an
+unreadable or incomplete reply), it says nothing about the calls: it is tried again, and then the
+task fails, so that no token is stored from a fault of the network.
 
 The caller is supplied by the user: ``caller_factory()`` runs once per task (on the executor)
 and returns an object with ``call(batch) -> results``, where ``batch`` is a list of
@@ -17,6 +19,7 @@ results should be stored before they are used more than once.
 from __future__ import annotations
 
 import json
+import time
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 
@@ -32,9 +35,24 @@ DEFAULT_PARTITIONS = 16
 class JsonRpcCaller:
     """Read-only ``eth_call`` requests sent as JSON-RPC batches to one node URL."""
 
-    def __init__(self, url: str, timeout: int = 30):
+    def __init__(self, url: str, timeout: int = 30, attempts: int = 3, pause: float = 2.0):
         self.url = url
         self.timeout = timeout
+        self.attempts = attempts
+        self.pause = pause
+
+    def _replies(self, request: urllib.request.Request, size: int) -> dict:
+        for attempt in range(self.attempts):
+            try:
+                with urllib.request.urlopen(request, timeout=self.timeout) as response:
+                    replies = {r.get("id"): r for r in json.loads(response.read())}
+                if all(i in replies for i in range(size)):
+                    return replies
+                fault: Exception | None = None
+            except (OSError, ValueError, AttributeError) as e:
+                fault = e
+            time.sleep(self.pause * attempt)
+        raise RuntimeError(f"no complete reply to a batch of {size} calls after {self.attempts} attempts") from fault
 
     def call(self, batch: Sequence[tuple[str, str]]) -> list[tuple[bool, bytes]]:
         payload = [
@@ -44,14 +62,10 @@ class JsonRpcCaller:
         request = urllib.request.Request(
             self.url, data=json.dumps(payload).encode(), headers={"Content-Type": "application/json"}, method="POST"
         )
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                replies = {r.get("id"): r for r in json.loads(response.read())}
-        except (OSError, ValueError):
-            return [(False, b"")] * len(batch)
+        replies = self._replies(request, len(batch))
         out = []
         for i in range(len(batch)):
-            reply = replies.get(i, {})
+            reply = replies[i]
             result = reply.get("result")
             if "error" in reply or not isinstance(result, str):
                 out.append((False, b""))

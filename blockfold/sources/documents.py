@@ -2,10 +2,10 @@
 
 A response line holds one block document or a JSON array of them. A line counts only if the
 whole line is one valid JSON object or array: blank lines, lines cut off mid-document, lines
-followed by junk and HTML error pages are skipped whole, never partly. The guard is
-``json_array_length('[' || line || ']') = 1`` (exactly one complete JSON value on the line)
-plus a check that the value opens with ``{`` or ``[``; without it a truncated line could yield a
-partial block.
+followed by junk and HTML error pages are skipped whole, never partly. The guard wraps the line
+twice: ``[line]`` must hold one value and ``[line,0]`` two. A line that closes the bracket itself
+and goes on with junk passes the first test only. The line must also parse as strict JSON, which
+rules out single quotes, and open with ``{`` or ``[``.
 
 Flattening turns documents into the four raw tables. Inside a document, a trace or log finds
 its transaction hash by transaction index among the document's own transactions (the last
@@ -29,8 +29,10 @@ from blockfold.schemas import BLOCK_DOCUMENT
 def line_is_document(line: Column) -> Column:
     """True when the whole line is exactly one JSON object or array."""
     single_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    nothing_after = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    strict = F.try_parse_json(line).isNotNull()
     opener = F.regexp_extract(line, r"^\s*(.)", 1)
-    return F.coalesce(single_value & opener.isin("{", "["), F.lit(False))
+    return F.coalesce(single_value & nothing_after & opener.isin("{", "[") & strict, F.lit(False))
 
 
 def with_line_status(lines: DataFrame) -> DataFrame:

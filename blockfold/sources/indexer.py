@@ -7,11 +7,12 @@ and the time it was received; parsing and flattening are left to ``sources.docum
 
 Transports (option ``transport``):
 
-- ``http`` (default): POST a JSON body ``{"fromBlock", "toBlock", "fields"}`` to option ``url``
-  and read the JSON-lines response; a non-200 status fails the task (Spark retries it).
+- ``http`` (default): POST a JSON body to option ``url`` and read the JSON-lines response; a
+  non-200 status fails the task (Spark retries it). Option ``body`` is the service's own request as
+  a JSON object (type, field masks, flags); ``fromBlock`` and ``toBlock`` of the chunk are added.
 - ``files``: read the recorded response of a chunk from ``<folder>/<from>-<to>.jsonl`` or from the
-  text files in ``<folder>/chunk=<from>-<to>/``; a chunk without either returned no lines. Used
-  offline.
+  text files in ``<folder>/chunk=<from>-<to>/``; a chunk without either is an error, as its lines
+  would be missing. Used offline.
 
 Register once per session with ``register(spark)``, then
 ``spark.read.format("blockfold_indexer").options(start=..., end=...).load()``.
@@ -48,9 +49,13 @@ def chunk_bounds(start: int, end: int, size: int = CHUNK_SIZE) -> list[tuple[int
     return [(s, min(s + size - 1, end)) for s in range(start, end + 1, size)]
 
 
-def _fetch_http(url: str, start: int, end: int, fields: list[str]) -> Iterator[str]:
-    body = json.dumps({"fromBlock": start, "toBlock": end, "fields": fields}).encode()
-    request = urllib.request.Request(url, data=body, headers={"Content-Type": "application/json"}, method="POST")
+def request_body(start: int, end: int, template: dict) -> bytes:
+    """The request for one chunk: the template with the chunk's block range."""
+    return json.dumps({**template, "fromBlock": start, "toBlock": end}).encode()
+
+
+def _fetch_http(url: str, start: int, end: int, template: dict) -> Iterator[str]:
+    request = urllib.request.Request(url, data=request_body(start, end, template), headers={"Content-Type": "application/json"}, method="POST")
     with urllib.request.urlopen(request, timeout=HTTP_TIMEOUT_SECONDS) as response:
         if response.status != 200:
             raise RuntimeError(f"indexer returned {response.status} for blocks {start}-{end}")
@@ -66,7 +71,7 @@ def _fetch_files(folder: str, start: int, end: int) -> Iterator[str]:
     elif os.path.isdir(parted):
         paths = sorted(os.path.join(parted, n) for n in os.listdir(parted) if not n.startswith((".", "_")))
     else:
-        paths = []
+        raise FileNotFoundError(f"no recorded response for blocks {start}-{end} in {folder}")
     for path in paths:
         with open(path, encoding="utf-8") as f:
             for raw in f:
@@ -81,7 +86,7 @@ class IndexerReader(DataSourceReader):
         self.transport = options.get("transport", "http")
         self.url = options.get("url")
         self.folder = options.get("folder")
-        self.fields = json.loads(options.get("fields", json.dumps(DEFAULT_FIELDS)))
+        self.body = json.loads(options.get("body", json.dumps({"fields": DEFAULT_FIELDS})))
 
     def partitions(self) -> list[InputPartition]:
         return [ChunkPartition(s, e) for s, e in chunk_bounds(self.start, self.end, self.chunk_size)]
@@ -90,7 +95,7 @@ class IndexerReader(DataSourceReader):
         if self.transport == "files":
             lines = _fetch_files(self.folder, partition.start, partition.end)
         else:
-            lines = _fetch_http(self.url, partition.start, partition.end, self.fields)
+            lines = _fetch_http(self.url, partition.start, partition.end, self.body)
         for i, line in enumerate(lines):
             yield (partition.start, partition.end, dt.datetime.now(dt.timezone.utc), i, line)
 

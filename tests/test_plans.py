@@ -1,12 +1,13 @@
 """Jobs with writes: idempotent reruns, range replacement, landing and incremental refresh."""
 
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from blockfold import schemas
-from blockfold.operators import clean, landing, marts, transfers
+from blockfold.operators import clean, landing, marts, quality, transfers
 from blockfold.plans import incremental
 from blockfold.plans import relational as rel
 from blockfold.plans import transfer_pipeline as tp
@@ -46,15 +47,20 @@ def test_bucketed_range_read_prunes_partitions(spark):
 def test_transfer_pipeline_rerun_is_idempotent_and_validation_blocks_publication(spark, table_dir):
     work = _tmp()
     run = tp.new_run(spark, table_dir, work)
-    first = tp.run_transfer_pipeline(run)
+    first = tp.run_transfer_pipeline(run, strict=False)
     fact_rows = spark_rows(first.fact)
     has_null_hash = first.fact.filter(F.col("transaction_hash").isNull()).count() > 0
     counts = dict(run.counts)
     run2 = tp.new_run(spark, table_dir, work)
-    second = tp.run_transfer_pipeline(run2)
+    second = tp.run_transfer_pipeline(run2, strict=False)
     assert spark_rows(second.fact) == fact_rows
     assert run2.counts == counts
     assert run.published == (not has_null_hash) == (not any(run.checks.values()))
+    if has_null_hash:
+        warehouse = _tmp()
+        with pytest.raises(quality.ValidationFailed):
+            tp.run_transfer_pipeline(tp.new_run(spark, table_dir, _tmp(), warehouse=warehouse))
+        assert not any(f.endswith(".parquet") for _, _, names in os.walk(f"{warehouse}/dim_transactions") for f in names)
 
 
 def test_insert_if_absent_rerun_adds_nothing(spark, table_dir):
@@ -111,3 +117,22 @@ def test_incremental_refresh_moves_null_day_group(spark):
     lines = spark.createDataFrame([(1, 1, 500, None, doc)], schemas.BLOCK_DOCUMENT_LINES)
     after = incremental.refresh_after_landing(spark, store, lines, tokens, mart_path, f"{base}/scratch").collect()
     assert len(after) == 1 and after[0].activity_date is not None and after[0].total_transfers == 2
+
+
+def test_refresh_after_a_crash_between_landing_and_swap(spark, table_dir, monkeypatch):
+    raw = RawTables(spark, table_dir)
+    base = _tmp()
+    store = rel.LandingStore(spark, f"{base}/landing").create()
+    rel.load_landing_from_raw(store, raw)
+    incremental.write_full_mart(spark, store, raw.token_metadata, f"{base}/mart")
+    refresh = (spark, store, raw.documents, raw.token_metadata, f"{base}/mart", f"{base}/scratch")
+    with monkeypatch.context() as broken:
+        def lost(*args):
+            raise RuntimeError("lost before the swap")
+
+        broken.setattr(incremental, "replace_partitions", lost)
+        with pytest.raises(RuntimeError):
+            incremental.refresh_after_landing(*refresh)
+    got = spark_rows(incremental.refresh_after_landing(*refresh))
+    full = incremental.write_full_mart(spark, store, raw.token_metadata, f"{base}/rebuilt")
+    assert got == spark_rows(full)
