@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blockfold.llm import exact_dedup, language, line_chunks, mixing, near_vectors, ngram_join, piece_matching, token_counts, toxicity
+from blockfold.llm import exact_dedup, language, line_chunks, mixing, near_vectors, ngram_join, piece_matching, repeated_passages, suffix_order, token_counts, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -116,6 +116,43 @@ def test_near_duplicate_vectors(spark):
         assert tuple(got[i]) == (i, sum(i in pair for pair in links), component, i == component)
 
 
+def test_suffix_array():
+    rng = random.Random(3)
+    for size in [0, 1, 2, *range(3, 400)]:
+        text = bytes(rng.randrange(rng.choice([1, 2, 4, 256])) for _ in range(size))
+        assert suffix_order.suffix_array(text) == sorted(range(size), key=lambda s: text[s:])
+
+
+def _without_repeats(texts: dict[int, str | None]) -> dict:
+    """Every window of every text, held against those of all earlier ones."""
+    seen, want = set(), {}
+    for i in sorted(texts):
+        body = (texts[i] or "").encode()
+        own = [body[s : s + 50] for s in range(len(body) - 49)]
+        gone = bytearray(len(body))
+        for s, window in enumerate(own):
+            if window in seen:
+                gone[s : s + 50] = b"\1" * 50
+        seen.update(own)
+        want[i] = (i, len(body), sum(gone), len(re.findall(b"\1+", gone)), bytes(b for b, g in zip(body, gone) if not g))
+    return want
+
+
+def test_remove_repeated_passages(spark, docs):
+    rng = random.Random(5)
+    passage = "".join(rng.choice("abcdefgh é") for _ in range(400))
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    # Parts of one passage, from just too short to whole, between other text or at the ends, and periodic texts.
+    for i in range(120):
+        start, size = rng.randrange(300), rng.choice([45, 49, 50, 51, 52, 58, 70, 100])
+        parts = ["".join(rng.choice("xyz") for _ in range(rng.choice([0, 1, 3, 60]))) for _ in range(2)]
+        texts[1000 + i] = parts[0] + passage[start : start + size] + parts[1]
+    texts |= {2000: "ab" * 60, 2001: "ab" * 40, 2002: "\0" * 70, 2003: "q" + "\0" * 55, 2004: passage[:60], 2005: passage[:60] + "\0"}
+    rows = spark.createDataFrame([(i, t, "made up") for i, t in texts.items()], "doc_id long, text string, first string").repartition(4)
+    got = _rows(repeated_passages.remove_repeated_passages(rows))
+    assert {i: (*r[:4], bytes(r.kept)) for i, r in got.items()} == _without_repeats(texts)
+
+
 def test_line_chunks():
     # Inserting a line changes only the chunks around it.
     lines = [f"line {i} of the made-up text" for i in range(200)]
@@ -167,7 +204,7 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     path = piece_matching.default_model()
     results = [
-        exact_dedup.exact_duplicates(docs), ngram_join.similar_documents(docs), mixing.mix(docs, F.array("source")),
+        repeated_passages.remove_repeated_passages(docs), exact_dedup.exact_duplicates(docs), ngram_join.similar_documents(docs), mixing.mix(docs, F.array("source")),
         line_chunks.remove_repeated_chunks(docs), language.identify(docs, language.fit(docs)), language.accepted(docs, None),
         toxicity.score_toxicity(docs, toxicity.fit(docs, labels)), piece_matching.encode_documents(docs, path), token_counts.count_tokens(docs, path),
         near_vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")),
