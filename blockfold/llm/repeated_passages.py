@@ -39,6 +39,9 @@ CORE = LENGTH - STEP + 1
 BLOCK = 1 << 18
 _ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
+#: A span of text is packed as its start times this, plus its length.
+_PACK = 128
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -123,11 +126,14 @@ def _piece_rows(batches: Batches) -> Batches:
 
 
 def first_holders(groups: list[list[dict]]) -> list[list[list[int]]]:
-    """For each piece (left, right, first) of each core, the smallest document id that holds each of its windows."""
+    """For each piece (left, right, first) of each core, the smallest document id that holds each of its windows.
+
+    A core's only piece holds all its windows itself and needs no suffix array.
+    """
     # Symbol 0 ends a piece, then come the bytes, then one symbol for each core.
     text, firsts, places = [], [], []
     for number, pieces in enumerate(groups):
-        for piece in pieces:
+        for piece in pieces if len(pieces) > 1 else ():
             places.append(len(text))
             text += [b + 1 for b in piece["left"]]
             text.append(257 + number)
@@ -150,8 +156,9 @@ def first_holders(groups: list[list[dict]]) -> list[list[list[int]]]:
     for pieces in groups:
         found.append([])
         for piece in pieces:
-            start, windows = next(at), len(piece["left"]) + len(piece["right"]) + 2 - STEP
-            found[-1].append([holder[start + i] for i in range(windows)])
+            windows = range(len(piece["left"]) + len(piece["right"]) + 2 - STEP)
+            start = next(at) if len(pieces) > 1 else 0
+            found[-1].append([holder[start + i] if len(pieces) > 1 else piece["first"] for i in windows])
     return found
 
 
@@ -174,22 +181,25 @@ _RESULT = pa.schema(
 
 def _cut(batches: Batches) -> Batches:
     for batch in batches:
-        for begin in range(0, batch.num_rows, 500):
-            out = []
-            for row in batch.slice(begin, 500).to_pylist():
-                body, kept, done, spans = row["body"], [], 0, 0
-                removed = 0
-                for start, end in sorted((s["start"], s["end"]) for s in row["spans"] or ()):
-                    start, end = max(start, 0), min(end, len(body))
-                    if start > done or not spans:
-                        kept.append(body[done:start])
-                        spans += 1
-                        done = start
-                    removed += max(0, end - done)
-                    done = max(done, end)
-                kept.append(body[done:])
-                out.append({"doc_id": row["doc_id"], "n_bytes": len(body), "n_removed": removed, "n_spans": spans, "kept": b"".join(kept)})
-            yield pa.RecordBatch.from_pylist(out, _RESULT)
+        out = []
+        for doc_id, body, spans in zip(*(batch.column(c) for c in ("doc_id", "body", "spans"))):
+            body, kept, done, removed, runs = body.as_py(), [], 0, 0, 0
+            if spans.is_valid:
+                packed = np.sort(spans.values.to_numpy())
+                starts, ends = packed // _PACK, np.minimum(packed // _PACK + packed % _PACK, len(body))
+                ends = np.maximum.accumulate(ends)
+                cuts = np.flatnonzero(starts[1:] > ends[:-1])
+                for start, end in zip(starts[[0, *(cuts + 1)]].tolist(), ends[[*cuts, -1]].tolist()):
+                    kept.append(body[done:start])
+                    removed += end - start
+                    runs += 1
+                    done = end
+            kept.append(body[done:])
+            out.append({"doc_id": doc_id.as_py(), "n_bytes": len(body), "n_removed": removed, "n_spans": runs, "kept": b"".join(kept)})
+            if len(out) == 500:
+                yield pa.RecordBatch.from_pylist(out, _RESULT)
+                out = []
+        yield pa.RecordBatch.from_pylist(out, _RESULT)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -223,16 +233,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     held = stage.save(
         cores.filter("first < last").select("core", "pieces").mapInArrow(_holder_rows, "core binary, left binary, right binary, holders array<long>")
     )
-    windows = (
-        pieces.join(held.hint("merge"), ["core", "left", "right"])
-        .select("doc_id", "start", F.posexplode("holders").alias("step", "holder"))
-        .filter("holder < doc_id")
-        .select("doc_id", (F.col("start") + F.col("step")).alias("start"))
-    )
-    spans = windows.select("doc_id", F.struct("start", (F.col("start") + LENGTH).alias("end")).alias("span")).unionByName(
-        copied.select("doc_id", F.struct((F.col("at") - (REACH - 1)).alias("start"), (F.col("at") + LENGTH).alias("end")).alias("span"))
-    )
-    removed = spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    early = F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("doc_id"), (F.col("start") + i).cast("long") * _PACK + LENGTH)), F.isnotnull)
+    windows = pieces.join(held.hint("merge"), ["core", "left", "right"]).select("doc_id", early.alias("spans")).filter("size(spans) > 0")
+    start = F.greatest(F.col("at") - (REACH - 1), F.lit(0)).cast("long")
+    whole = copied.select("doc_id", F.array(start * _PACK + (F.col("at") + LENGTH - start)).alias("spans"))
+    removed = windows.unionByName(whole).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     return texts.join(removed.hint("merge"), "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
