@@ -30,7 +30,7 @@ from blockfold.llm.suffix_order import suffix_array
 from blockfold.llm.tables import Stage, read_table
 
 LENGTH = 50
-GRAM = 15
+GRAM = 24
 #: Grams in a window, which is also the number of windows around an anchor.
 REACH = LENGTH - GRAM + 1
 STEP = 9
