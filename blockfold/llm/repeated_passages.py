@@ -6,7 +6,7 @@ a smaller id. Only text that may repeat reaches a suffix array:
 1. Each window has an anchor, the short gram in it with the smallest hash, so equal windows have equal
    anchors. Anchors that a single document holds are dropped.
 2. Where an anchor's whole surroundings stand in an earlier document too, all its windows go.
-3. For the rest, windows around an anchor fall into classes of ``STEP`` neighbours that share a core of
+3. For the rest, the windows of an anchor fall into classes of ``STEP`` neighbours that share a core of
    bytes. Different surroundings of one core are joined into a text in which the core is one symbol, and
    neighbours in its suffix array that agree on a whole window give the first document of each window.
 
@@ -18,6 +18,7 @@ is decided by hashes, of 128 bits together for surroundings and of 128 bits for
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,13 +32,16 @@ from blockfold.llm.tables import Stage, read_table
 
 LENGTH = 50
 GRAM = 24
-#: Grams in a window, which is also the number of windows around an anchor.
+#: Grams in a window, which is also the most windows that an anchor can have.
 REACH = LENGTH - GRAM + 1
 STEP = 9
 CORE = LENGTH - STEP + 1
 #: Bytes of text that are hashed at once, but for longer documents.
 BLOCK = 1 << 18
 _ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
+_LOW = np.uint64(0xFFFFFFFF)
+#: A number for each byte, for the hashes of text.
+_BYTES = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
 
 #: A span of text is packed as its start times this, plus its length.
 _PACK = 128
@@ -61,25 +65,43 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
+@functools.lru_cache(maxsize=1)
+def _powers(blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base, and of its inverse modulo 2**64, for so many blocks of text."""
+    both = []
+    for base in (int(_ODD[0]), pow(int(_ODD[0]), -1, 1 << 64)):
+        steps = np.full(blocks * BLOCK, base, np.uint64)
+        steps[0] = 1
+        both.append(np.cumprod(steps))
+    return both[0], both[1]
+
+
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of all windows in ``texts``: index of the text, position, hash of the gram, hash of its surroundings."""
-    sizes = np.array([len(t) for t in texts], np.int64)
-    pad = bytes(LENGTH)
-    data = np.frombuffer(pad + pad.join(texts) + pad + pad, np.uint8)
-    starts = LENGTH + np.concatenate([[0], np.cumsum(sizes + LENGTH)[:-1]])
-    grams = _spread((data + np.uint64(1)) * _ODD[0], 1, GRAM, _mix)
-    least = _spread(grams, 1, REACH, np.minimum)
-    edge = np.zeros(REACH - 1, np.uint64)
-    found = np.flatnonzero(_spread(np.concatenate([edge, least, edge]), 1, REACH, np.maximum) == grams)
-    which = np.searchsorted(starts, found, "right") - 1
-    at = found - starts[which]
-    inside = (which >= 0) & (at + GRAM <= sizes[which])
-    found, which, at = found[inside], which[inside], at[inside]
-    # The surroundings are the gram and all that its windows reach; where the text ends is part of them.
-    wide = _spread(grams, GRAM, LENGTH, _mix)
-    room = np.minimum(at, REACH - 1) * 64 + np.minimum(sizes[which] - at, LENGTH)
-    around = _mix(_mix(wide[found - (REACH - 1)], wide[found]), room.astype(np.uint64) * _ODD[0])
-    return which, at, grams[found], around
+    """Anchors of all windows in ``texts``: index of the text, hash of the gram, hash of its surroundings, and place.
+
+    An anchor's windows start next to each other. Its surroundings are all that they cover; its place packs
+    where the first window starts, how far on the gram is, and how many more windows follow.
+    """
+    ends = np.cumsum([len(t) for t in texts])
+    starts = np.concatenate([[0], ends[:-1]])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    powers, inverse = _powers(len(data) // BLOCK + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * powers[: len(data)], out=sums[1:])
+    grams = _mix((sums[GRAM:] - sums[:-GRAM]) * inverse[: len(data) - GRAM + 1], _ODD[0])
+    # Of grams that tie in their upper half, the leftmost is the anchor.
+    keys = (grams & ~_LOW) | np.arange(len(grams), dtype=np.uint64)
+    at = (_spread(keys, 1, REACH, np.minimum) & _LOW).astype(np.int64)
+    turns = np.flatnonzero(at[1:] != at[:-1]) + 1
+    first, last = np.concatenate([[0], turns]), np.concatenate([turns, [len(at)]]) - 1
+    at = at[first]
+    which = np.searchsorted(ends, at, "right")
+    first, last = np.maximum(first, starts[which]), np.minimum(last, ends[which] - LENGTH)
+    inside = first <= last
+    at, which, first, last = at[inside], which[inside], first[inside], last[inside]
+    head, tail = ((sums[s + LENGTH] - sums[s]) * inverse[s] for s in (first, last))
+    shape = (at - first) * 32 + (last - first)
+    return which, grams[at], _mix(_mix(head, tail), shape.astype(np.uint64) * _ODD[0]), (first - starts[which]) * 1024 + shape
 
 
 def _blocks(batches: Batches) -> Iterator[tuple[list[int], list[bytes]]]:
@@ -99,8 +121,8 @@ def _blocks(batches: Batches) -> Iterator[tuple[list[int], list[bytes]]]:
 
 def _anchor_rows(batches: Batches) -> Batches:
     for ids, texts in _blocks(batches):
-        which, at, gram, around = anchors(texts)
-        columns = {"gram": gram.view(np.int64), "around": around.view(np.int64), "doc_id": np.array(ids, np.int64)[which], "at": at.astype(np.int32)}
+        which, gram, around, place = anchors(texts)
+        columns = {"gram": gram.view(np.int64), "around": around.view(np.int64), "doc_id": np.array(ids, np.int64)[which], "place": place}
         yield pa.record_batch({name: pa.array(values) for name, values in columns.items()})
 
 
@@ -108,16 +130,17 @@ _PIECES = pa.schema([("core", pa.binary()), ("left", pa.binary()), ("right", pa.
 
 
 def _piece_rows(batches: Batches) -> Batches:
-    """For each class of windows around the anchors ``ats``: the shared core and the bytes beside it."""
+    """For each class of windows around the anchors at ``places``: the shared core and the bytes beside it."""
     for batch in batches:
         rows = []
-        for doc_id, body, ats in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "body", "ats"))):
-            for at in ats:
-                for near in range(0, REACH, STEP):
-                    first, end = at - near, at - near + CORE
-                    if first >= 0 and end <= len(body):
-                        start = max(0, first - STEP + 1)
-                        rows.append((xxhash.xxh3_128_digest(body[first:end]), body[start:first], body[end : end + STEP - 1], doc_id, start))
+        for doc_id, body, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "body", "places"))):
+            for place in places:
+                first, ahead, more = place >> 10, place >> 5 & 31, place & 31
+                for near in range((ahead - more) // STEP * STEP, ahead + 1, STEP):
+                    core = first + ahead - near
+                    start, last = max(first, core - STEP + 1), min(first + more, core)
+                    digest = xxhash.xxh3_128_digest(body[core : core + CORE])
+                    rows.append((digest, body[start:core], body[core + CORE : last + LENGTH], doc_id, start))
             if len(rows) > 20_000:
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECES)], schema=_PIECES)
                 rows = []
@@ -211,7 +234,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     stage = Stage(docs.sparkSession, "repeated-passages")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("body"))
-    found = texts.mapInArrow(_anchor_rows, "gram long, around long, doc_id long, at int")
+    found = texts.mapInArrow(_anchor_rows, "gram long, around long, doc_id long, place long")
     shared = stage.save(
         found.groupBy("gram")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("around") != F.max("around")).alias("mixed"))
@@ -221,10 +244,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     hits = stage.save(found.join(shared.hint("merge"), "gram").filter("mixed or doc_id > first"))
     mixed = hits.filter("mixed").drop("first")
     holders = stage.save(mixed.groupBy("gram", "around").agg(F.min("doc_id").alias("first")))
-    seen = stage.save(mixed.join(holders.hint("merge"), ["gram", "around"]).select("doc_id", "at", (F.col("doc_id") > F.col("first")).alias("copied")))
-    copied = hits.filter("not mixed").select("doc_id", "at").unionByName(seen.filter("copied").select("doc_id", "at"))
+    seen = stage.save(mixed.join(holders.hint("merge"), ["gram", "around"]).select("doc_id", "place", (F.col("doc_id") > F.col("first")).alias("copied")))
+    copied = hits.filter("not mixed").select("doc_id", "place").unionByName(seen.filter("copied").select("doc_id", "place"))
 
-    asked = seen.filter("not copied").groupBy("doc_id").agg(F.collect_list("at").alias("ats"))
+    asked = seen.filter("not copied").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     pieces = stage.save(texts.join(asked.hint("merge"), "doc_id").mapInArrow(_piece_rows, "core binary, left binary, right binary, doc_id long, start int"))
     distinct = pieces.groupBy("core", "left", "right").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     cores = distinct.groupBy("core").agg(
@@ -235,8 +258,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
     early = F.filter(F.transform("holders", lambda h, i: F.when(h < F.col("doc_id"), (F.col("start") + i).cast("long") * _PACK + LENGTH)), F.isnotnull)
     windows = pieces.join(held.hint("merge"), ["core", "left", "right"]).select("doc_id", early.alias("spans")).filter("size(spans) > 0")
-    start = F.greatest(F.col("at") - (REACH - 1), F.lit(0)).cast("long")
-    whole = copied.select("doc_id", F.array(start * _PACK + (F.col("at") + LENGTH - start)).alias("spans"))
+    whole = copied.select("doc_id", F.array(F.shiftright("place", 10) * _PACK + F.col("place").bitwiseAND(31) + LENGTH).alias("spans"))
     removed = windows.unionByName(whole).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     return texts.join(removed.hint("merge"), "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -10,6 +10,8 @@ from blockfold.session import run_dir
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -18,7 +20,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Stage:
     """One run's folder below the shared checkpoint folder; each ``save`` writes and rereads a table.
 
-    Written tables cut lineage: after a lost executor only the work since the last table is redone.
+    Written tables cut lineage: after a lost executor only the work since the last table is redone. The
+    shuffle files behind a table are of no use once it is written, so Spark drops them then.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
@@ -29,5 +32,10 @@ class Stage:
     def save(self, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{self.count:03d}"
         self.count += 1
-        df.write.parquet(path)
+        before = self.spark.conf.get(DROP_SHUFFLES)
+        self.spark.conf.set(DROP_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(DROP_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
