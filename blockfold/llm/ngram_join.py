@@ -272,13 +272,18 @@ def _between_components(stage: Stage, members: DataFrame, components: DataFrame,
         F.least("x.set_id", "y.set_id").alias("a"),
         F.greatest("x.set_id", "y.set_id").alias("b"),
         (F.col("x.size") + F.col("y.size")).alias("sizes"),
+        F.greatest("x.size", "y.size").alias("larger"),
         F.when(swap, F.col("y.size") - F.col("y.at")).otherwise(F.col("x.size") - F.col("x.at")).alias("a_rest"),
         F.when(swap, F.col("x.size") - F.col("x.at")).otherwise(F.col("y.size") - F.col("y.at")).alias("b_rest"),
     )
     shared = ordered.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"), F.max("sizes").alias("sizes"), F.min("a_rest").alias("a_rest"), F.min("b_rest").alias("b_rest")
+        F.count(F.lit(1)).alias("n"),
+        *(F.max(c).alias(c) for c in ("sizes", "larger")),
+        *(F.min(c).alias(c) for c in ("a_rest", "b_rest")),
     )
-    return shared.filter(f"{100 + percent} * (n - 1 + least(a_rest, b_rest)) >= {percent} * sizes").select("a", "b")
+    # What they share besides lies wholly behind the prefix that ends first, so the longer of both suffixes bounds it.
+    behind = f"ceil({percent} * larger / 100)"
+    return shared.filter(f"{100 + percent} * (n - 1 + least(a_rest, b_rest, {behind})) >= {percent} * sizes").select("a", "b")
 
 
 def similar_documents(docs: DataFrame, n: int = N, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
