@@ -13,9 +13,10 @@ file offsets) and each micro-batch, in ``foreachBatch``:
    (plus the NULL-day group of transfers whose block is missing) and swaps those days in.
 
 Distinct counts stay exact because affected days are recomputed from rows rather than summed
-across batches (Spark has no exact streaming distinct). A replayed micro-batch appends raw rows a
-second time; every derived table is a function of the distinct raw rows, so it comes out the
-same.
+across batches (Spark has no exact streaming distinct). The days before a batch are written down
+under its id before anything changes, so a replay after a crash still refreshes the days that rows
+have left. It appends raw rows a second time; every derived table is a function of the distinct raw
+rows, so it comes out the same.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from blockfold.sinks.bucketed import DEFAULT_BUCKET_SIZE, MAX_BROADCAST_BATCH_KE
 
 DAY_KEY = "day_key"
 NULL_DAY = "none"
+DAYS_BEFORE = "mart string, day string"
 SOURCE_SCHEMAS = {
     "logs": schemas.RAW_LOGS,
     "blocks": schemas.RAW_BLOCKS,
@@ -197,11 +199,19 @@ class ChainMartStream:
     def _each_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            self._apply(batch)
+            self._apply(batch, batch_id)
         finally:
             batch.unpersist()
 
-    def _apply(self, batch: DataFrame) -> None:
+    def _days_before(self, batch_id: int, days: dict[str, set[str]]) -> dict[str, set[str]]:
+        """Record the days that each mart's affected blocks fall on, and return those of all attempts at this batch."""
+        path = f"{self.root}/_days_before/{batch_id}"
+        rows = [(mart, day) for mart, found in days.items() for day in sorted(found)]
+        self.spark.createDataFrame(rows, DAYS_BEFORE).coalesce(1).write.mode("append").parquet(path)
+        recorded = self.spark.read.schema(DAYS_BEFORE).parquet(path).distinct().collect()
+        return {mart: {r.day for r in recorded if r.mart == mart} for mart in days}
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         new = {kind: batch.filter(F.col("kind") == kind).select(f"{kind}.*") for kind in self.sources}
         affected_parts = []
         if "logs" in new:
@@ -242,6 +252,8 @@ class ChainMartStream:
                 r[0] for r in self._conformed_blocks(affected).select(_day_key(F.col("block_timestamp"))).distinct().collect()
             }
 
+        before = self._days_before(batch_id, {"token": old_token_days, "network": old_block_days})
+
         for kind, rows in new.items():
             self.state(kind).append(rows)
 
@@ -251,7 +263,7 @@ class ChainMartStream:
             staged = self.spark.read.schema(facts.schema).parquet(f"{scratch}/facts")
             self.fact_table().replace_blocks(staged, affected, f"{scratch}/staging")
             new_days = {r[0] for r in self._fact_days(affected).distinct().collect()}
-            self._refresh_token_mart(sorted(old_token_days | new_days))
+            self._refresh_token_mart(sorted(before["token"] | new_days))
 
         if "transactions" in self.sources and "blocks" in self.sources:
             numbers = None
@@ -263,7 +275,7 @@ class ChainMartStream:
                 new_days = {
                     r[0] for r in self._conformed_blocks(numbers).select(_day_key(F.col("block_timestamp"))).distinct().collect()
                 }
-                self._refresh_network_mart(sorted(old_block_days | new_days))
+                self._refresh_network_mart(sorted(before["network"] | new_days))
 
     def start(self, available_now: bool = True, checkpoint: str | None = None) -> StreamingQuery:
         self._create()
