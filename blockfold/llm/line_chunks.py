@@ -1,14 +1,14 @@
-"""Removing repeated runs of lines, cut where their content says.
+"""Removing runs of lines that occur earlier in the corpus.
 
-A rolling hash over the last lines' hashes decides whether a chunk ends, so the same lines are cut the
-same way wherever they stand: after an inserted line the cuts fall into step again within a few lines.
-A hash finds chunks of several lines that occur more than once in the corpus; their texts are then
-grouped as they are, which compares bytes. The first occurrence (by document, then place) stays and
-all later ones are removed.
+Each line forms a chunk with the line after it. Chunks overlap, so any run of two or more lines is made up
+of whole chunks, whatever stands around it, and goes completely when it occurs again. A hash finds chunks
+that occur more than once in the corpus; their texts are then grouped as they are, which compares bytes.
+The first occurrence of a chunk (by document, then place) stays and all later ones are removed.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,30 +18,18 @@ from pyspark.sql import functions as F
 
 from blockfold.llm.tables import Stage, read_table
 
-WINDOW = 2
-#: A chunk ends after one line in so many, on average.
-DIVISOR = 3
-_MASK = (1 << 64) - 1
+#: Lines in a chunk, which is also the shortest run that is removed.
+CHUNK = 2
 
 
 def chunks(text: str | None) -> list[list[str]]:
-    """The text's lines, in chunks. Joining all lines by newlines gives the text again."""
-    if not text:
-        return []
-    lines, out, recent = text.split("\n"), [[]], [0] * WINDOW
-    for line in lines:
-        out[-1].append(line)
-        recent = [*recent[1:], xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"))]
-        rolling = 0
-        for h in recent:
-            rolling = (rolling * 0x9E3779B97F4A7C15 + h) & _MASK
-        if (rolling >> 32) % DIVISOR == 0 and len(out[-1]) > 1:
-            out.append([])
-    return [c for c in out if c]
+    """Each line of the text with the line after it. A text of one line has no chunk."""
+    lines = (text or "").split("\n")
+    return [lines[at : at + CHUNK] for at in range(len(lines) - CHUNK + 1)]
 
 
 def _listed(with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (doc_id, at, hash or body) for the chunks of several lines; of those in ``wanted`` if the text is asked for."""
+    """Rows (doc_id, at, hash or body) for the chunks; of those in ``wanted`` if the text is asked for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,7 +39,7 @@ def _listed(with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 for row in part:
                     wanted = set(row["wanted"]) if with_text else None
                     for at, lines in enumerate(chunks(row["text"])):
-                        if len(lines) > 1 and (wanted is None or at in wanted):
+                        if wanted is None or at in wanted:
                             body = "\n".join(lines)
                             ids.append(row["doc_id"])
                             places.append(at)
@@ -62,26 +50,39 @@ def _listed(with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
+def without(lines: list[str], removed: list[int]) -> list[str]:
+    """The lines that stay when the chunks that start at ``removed`` go.
+
+    A run of blank lines only stays, as it repeats no text and may part paragraphs.
+    """
+    gone = {line for at in removed for line in range(at, at + CHUNK)}
+    kept = []
+    for goes, run in itertools.groupby(range(len(lines)), gone.__contains__):
+        part = [lines[at] for at in run]
+        if not goes or not any(map(str.strip, part)):
+            kept += part
+    return kept
+
+
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             out = []
             for row in batch.slice(start, 500).to_pylist():
-                removed = set(row["removed"] or ())
-                parts = chunks(row["text"])
-                gone = sum(len(c) for at, c in enumerate(parts) if at in removed)
-                text = "\n".join(line for at, c in enumerate(parts) if at not in removed for line in c) if removed else row["text"]
-                out.append({"doc_id": row["doc_id"], "n_lines": sum(map(len, parts)), "n_removed": gone, "text": text})
+                lines = row["text"].split("\n") if row["text"] else []
+                kept = without(lines, row["removed"] or [])
+                text = "\n".join(kept) if lines else row["text"]
+                out.append({"doc_id": row["doc_id"], "n_lines": len(lines), "n_removed": len(lines) - len(kept), "text": text})
             schema = pa.schema([("doc_id", pa.int64()), ("n_lines", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
             yield pa.RecordBatch.from_pylist(out, schema)
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_lines, n_removed, text without the repeated chunks.
+    """One row per document: doc_id, n_lines, n_removed, text without the repeated runs of lines.
 
-    Only chunks of two or more lines are compared, also within one document. Null and empty texts have
-    no line and stay as they are; a text all of whose chunks repeat becomes empty. An empty table gives
-    an empty result. Ids must be distinct and not null; other columns are ignored.
+    Runs of two or more lines are compared, also within one document, where a repeat that overlaps the
+    first occurrence stays. Null and empty texts have no line and stay as they are; a text all of whose
+    chunks repeat becomes empty. An empty table gives an empty result. Ids must be distinct and not null; other columns are ignored.
     """
     stage = Stage(docs.sparkSession, "line-chunks")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -93,7 +94,8 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     first = stage.save(
         bodies.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).filter("n > 1").drop("n")
     )
-    later = stage.save(bodies.join(first.hint("merge"), "value").filter(F.struct("doc_id", "at") != F.col("first")).select("doc_id", "at"))
+    apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") >= F.col("first.at") + CHUNK)
+    later = stage.save(bodies.join(first.hint("merge"), "value").filter(apart).select("doc_id", "at"))
     removed = later.groupBy("doc_id").agg(F.collect_list("at").alias("removed"))
     return texts.join(removed.hint("merge"), "doc_id", "left").mapInArrow(_cleaned, "doc_id long, n_lines long, n_removed long, text string")
 

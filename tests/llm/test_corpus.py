@@ -171,6 +171,19 @@ def test_remove_repeated_chunks(spark):
     assert [got[i].text for i in (4, 5, 6, 7)] == [None, "", "single", "single"]
 
 
+def test_short_runs_of_lines_go_whole(spark):
+    # Made-up texts: each run stands between other lines in the first document, and between new ones later.
+    runs = [[f"run {n} {k} line {i}" for i in range(n)] for n in (2, 3, 4, 5, 6) for k in range(8)]
+    texts = ["\n".join(line for k, run in enumerate(runs) for line in (f"own {doc} {k}", *run)) for doc in range(3)]
+    own = ["\n".join(f"own {doc} {k}" for k in range(len(runs))) for doc in range(3)]
+    # Blank lines between paragraphs stay, and so does a repeat that overlaps the first occurrence.
+    odd = ["one\n\n\ntwo", "three\n\n\nfour", "same\nsame\nsame", "twice\ntwice\ntwice\ntwice"]
+    rows = spark.createDataFrame([*enumerate(texts + odd)], "doc_id long, text string").repartition(3)
+    got = _rows(line_chunks.remove_repeated_chunks(rows))
+    assert [got[i].text for i in range(7)] == [texts[0], *own[1:], *odd[:3], "twice\ntwice"]
+    assert got[1].n_removed == sum(map(len, runs))
+
+
 ODD_TEXTS = ["", " ", "a  b\n c ", "\n\n", "aaaaaaa banana", "日本語 😀 x\ty", "x\0y", "   lead   trail   ", "Ünïcödé — “quotes”", "x" * 3000, "the end. " * 500]
 
 
