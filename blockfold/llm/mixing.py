@@ -7,16 +7,20 @@ repetition costs), so words repeat only where a quota can't be met otherwise. Do
 selected by a seeded order, in strata of similar size from long to short; each stratum makes up for
 what the one before took too much or too little, so a pattern ends near its flow.
 
-Only sums per pattern reach the driver. ``MAX_PATTERNS`` bounds them; more patterns raise an error.
+Only sums per pattern reach the driver, at most ``MAX_PATTERNS``. Of more patterns it gets those whose
+sources have documents in common with others. A source that shares no document needs no flow: its words
+go to its own quota, so tables may have any number of such sources.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
+import math
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from blockfold.llm.tables import WORD, Stage, read_table
@@ -101,6 +105,62 @@ def route(capacities: Sequence[int], members: Sequence[Sequence[int]], quotas: S
     return used
 
 
+def _by_name(source: str | None) -> tuple[bool, str]:
+    return source is None, source or ""
+
+
+def _routed(sums: list[Row], targets: dict, passes: int) -> list[int]:
+    """Words to take of each pattern in ``sums``, which is put in order of its sources."""
+    sums.sort(key=lambda r: [_by_name(s) for s in r["sources"]])
+    index = {s: i for i, s in enumerate(sorted(targets, key=_by_name))}
+    return route([r["words"] for r in sums], [[index[s] for s in r["sources"]] for r in sums], [round(targets[s]) for s in index], passes)
+
+
+def _plan_of_many(stage: Stage, sums: DataFrame, weights: Sequence[float], share: float, passes: int) -> DataFrame:
+    """The plan of ``mix`` for more patterns than the driver may hold, with targets as in ``source_targets``."""
+    spark = stage.spark
+    sums = stage.save(sums.withColumn("pattern", F.monotonically_increasing_id()))
+    each = sums.select("words", (F.size("sources") > 1).alias("shares"), F.explode("sources").alias("source"))
+    sizes = each.groupBy("source").agg(F.sum("words").alias("source_size"), F.max("shares").alias("shares"))
+    # The generated ids hold the partition above bit 33 and count from 0 in each.
+    ordered = stage.save(sizes.orderBy(F.asc_nulls_last("source")).withColumn("at", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("part", F.shiftright("at", 33)).withColumn("at", F.col("at").bitwiseAND((1 << 33) - 1))
+    parts = sorted(ordered.groupBy("part").count().collect())
+    begins = itertools.accumulate((r["count"] for r in parts), initial=0)
+    starts = spark.createDataFrame([(r["part"], n) for r, n in zip(parts, begins)], "part long, begin long")
+    turn = F.pmod(F.col("begin") + F.col("at"), F.lit(len(weights))).cast("int")
+    weighted = stage.save(
+        ordered.join(F.broadcast(starts), "part").select(
+            "source", "source_size", "shares", F.get(F.array(*(F.lit(float(w)) for w in weights)), turn).alias("weight")
+        )
+    )
+    total = share * sums.agg(F.sum("words")).collect()[0][0]
+    limit, unit, n_full = passes * F.col("source_size"), 0.0, -1
+    while True:
+        full = F.col("weight") * F.lit(unit) > limit
+        row = weighted.filter("source_size > 0").agg(
+            F.count_if(full).alias("n"), F.sum(F.when(full, limit)).alias("words"), F.sum(F.when(~full, F.col("weight"))).alias("open")
+        ).collect()[0]
+        if row["n"] == n_full:
+            break
+        n_full, unit = row["n"], (total - (row["words"] or 0)) / row["open"] if row["open"] else math.inf
+    target = F.when(F.col("source_size") > 0, F.least(limit.cast("double"), F.col("weight") * F.lit(unit))).otherwise(F.lit(0.0))
+    targets = stage.save(weighted.select("source", "source_size", "shares", target.alias("target")))
+
+    first = sums.join(targets.hint("merge"), F.get("sources", F.lit(0)).eqNullSafe(F.col("source")))
+    linked = first.filter("shares").select("sources", "words", "pattern").limit(MAX_PATTERNS + 1).collect()
+    if len(linked) > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} combinations of sources that share documents")
+    taken = _routed(linked, {r["source"]: r["target"] for r in targets.filter("shares").collect()}, passes)
+    routed = spark.createDataFrame([(r["pattern"], t) for r, t in zip(linked, taken, strict=True)], "pattern long, routed long")
+    own = F.least(F.bround("target").cast("long"), passes * F.col("words"))
+    return stage.save(
+        first.join(F.broadcast(routed), "pattern", "left")
+        .withColumns({"taken": F.coalesce("routed", own), "most": F.greatest("words", F.lit(1))})
+        .selectExpr("pattern", "sources AS p_sources", "source_size", "target", "taken div most AS passes", "taken % most AS extra")
+    )
+
+
 def _slots_to_take(strata: pd.DataFrame) -> pd.DataFrame:
     """How many slots of each stratum of one pattern get one more pass, long documents first."""
     carry, rows = 0.0, []
@@ -144,43 +204,39 @@ def mix(
             F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         )
     )
-    sums = sized.groupBy("sources").agg(F.sum("size").alias("words")).limit(MAX_PATTERNS + 1).collect()
+    by_pattern = sized.groupBy("sources").agg(F.sum("size").alias("words"))
+    sums = by_pattern.limit(MAX_PATTERNS + 1).collect()
     if len(sums) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} combinations of sources")
-    sums.sort(key=lambda r: [(s is None, s or "") for s in r["sources"]])
-    names = sorted({s for r in sums for s in r["sources"]}, key=lambda s: (s is None, s or ""))
-    sizes = {s: 0 for s in names}
-    for r in sums:
-        for s in r["sources"]:
-            sizes[s] += r["words"]
-    total = share * sum(r["words"] for r in sums)
-    targets = source_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(names)}, total, max_repeats)
-    index = {s: i for i, s in enumerate(names)}
-    taken = route(
-        [r["words"] for r in sums], [[index[s] for s in r["sources"]] for r in sums], [round(targets[s]) for s in names], max_repeats
-    )
-    plan = [
-        (p, r["sources"], sizes[r["sources"][0]], targets[r["sources"][0]], t // max(1, r["words"]), t % max(1, r["words"]))
-        for p, (r, t) in enumerate(zip(sums, taken, strict=True))
-    ]
-    patterns = F.broadcast(  # at most MAX_PATTERNS rows
-        docs.sparkSession.createDataFrame(
-            plan, "pattern int, p_sources array<string>, source_size long, target double, passes long, extra long"
+        patterns = _plan_of_many(stage, by_pattern, weights, share, max_repeats).hint("merge")
+    else:
+        names = sorted({s for r in sums for s in r["sources"]}, key=_by_name)
+        sizes = {s: 0 for s in names}
+        for r in sums:
+            for s in r["sources"]:
+                sizes[s] += r["words"]
+        total = share * sum(r["words"] for r in sums)
+        targets = source_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(names)}, total, max_repeats)
+        taken = _routed(sums, targets, max_repeats)
+        plan = [
+            (p, r["sources"], sizes[r["sources"][0]], targets[r["sources"][0]], t // max(1, r["words"]), t % max(1, r["words"]))
+            for p, (r, t) in enumerate(zip(sums, taken, strict=True))
+        ]
+        patterns = F.broadcast(  # at most MAX_PATTERNS rows
+            docs.sparkSession.createDataFrame(
+                plan, "pattern long, p_sources array<string>, source_size long, target double, passes long, extra long"
+            )
         )
-    )
     placed = (
         sized.join(patterns, sized["sources"].eqNullSafe(patterns["p_sources"]))
         .drop("p_sources")
         .withColumn("stratum", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int"))
         .withColumn("slot", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SLOTS)).cast("int"))
     )
-    cuts = (
-        placed.filter("size > 0 and extra > 0")
-        .groupBy("pattern", "extra", "stratum", "slot")
-        .agg(F.sum("size").alias("words"))
-        .groupBy("pattern")
-        .applyInPandas(_slots_to_take, "pattern int, stratum int, until int")
-    )
+    slots = placed.filter("size > 0 and extra > 0").groupBy("pattern", "extra", "stratum", "slot").agg(F.sum("size").alias("words"))
+    if len(sums) > MAX_PATTERNS:
+        # Many patterns are few bytes but much work, so adaptive execution must not join their partitions.
+        slots = slots.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "pattern")
+    cuts = slots.groupBy("pattern").applyInPandas(_slots_to_take, "pattern long, stratum int, until int")
     cuts = stage.save(cuts)  # one row per pattern and power of two
     passes = F.when(F.col("size") > 0, F.col("passes") + (F.col("slot") <= F.coalesce("until", F.lit(-1))).cast("long")).otherwise(F.lit(0))
     return (

@@ -95,6 +95,19 @@ def test_mix(docs):
         assert abs(sum(r.taken for r in own) - own[0].target) <= max(r["size"] for r in own) / 2
 
 
+def test_mix_of_many_patterns(docs, monkeypatch):
+    # Of the sources, s1 and s2 share documents; s0 and the null source stand alone.
+    named = F.when(F.col("source").isin("s1", "s2") & (F.col("doc_id") % 5 == 0), F.array(F.lit("s1"), F.lit("s2"))).otherwise(F.array("source"))
+    for sources, routed in ((F.array("source"), 0), (named, 3)):
+        want = _rows(mixing.mix(docs, sources))
+        with monkeypatch.context() as patch:
+            patch.setattr(mixing, "MAX_PATTERNS", routed)
+            got = _rows(mixing.mix(docs, sources))
+        assert got.keys() == want.keys()
+        for i, row in want.items():
+            assert got[i].asDict() == row.asDict() | {"target": pytest.approx(row.target)}
+
+
 def test_route_prefers_first_passes_and_hands_words_on():
     # The first pattern may serve both quotas, the second only the latter.
     assert mixing.route([10, 10], [[0, 1], [1]], [10, 10], 2) == [10, 10]
