@@ -3,6 +3,9 @@
 Each stage takes the documents its predecessor kept, written as Parquet and read again, so a lost
 executor costs at most the work since the last stage. The first four return documents with their
 columns; the last returns token ids.
+
+Documents may lack an id or share one, so the first stage gives each row a key of its own, which is
+written with it. The stages after it tell rows apart by that key and hand it on.
 """
 
 from __future__ import annotations
@@ -13,28 +16,30 @@ from pyspark.sql import functions as F
 from blockfold.llm import exact_dedup, language, mixing, ngram_join, piece_matching
 from blockfold.llm.tables import Stage, read_table
 
+KEY = "row_key"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language that the classifier knows; those that it rejects go."""
-    return language.accepted(docs, language.fit(docs))
+    return language.accepted(docs, language.fit(docs)).withColumn(KEY, F.monotonically_increasing_id())
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = exact_dedup.exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    kept = exact_dedup.exact_duplicates(docs, id_col=KEY).filter("kept").select(F.col("doc_id").alias(KEY))
+    return docs.join(kept.hint("merge"), KEY, "left_semi").select(docs.columns)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies."""
-    kept = ngram_join.similar_documents(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    kept = ngram_join.similar_documents(docs, id_col=KEY).filter("doc_id = component_id").select(F.col("doc_id").alias(KEY))
+    return docs.join(kept.hint("merge"), KEY, "left_semi").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: never, once or twice."""
-    taken = mixing.mix(docs, F.array("source")).filter("passes > 0").select("doc_id", "passes")
-    repeated = docs.join(taken.hint("merge"), "doc_id").withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes"))))
+    taken = mixing.mix(docs, F.array("source"), id_col=KEY).filter("passes > 0").select(F.col("doc_id").alias(KEY), "passes")
+    repeated = docs.join(taken.hint("merge"), KEY).withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes"))))
     return repeated.select(docs.columns)
 
 

@@ -7,11 +7,13 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from blockfold.llm import exact_dedup, language, line_chunks, mixing, near_vectors, ngram_join, piece_matching, repeated_passages, suffix_order, token_counts, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -225,6 +227,17 @@ def test_language_and_toxicity_on_held_out_rows(spark, data_dir):
     assert hits > 0.8 * said and hits > 0.8 * toxic
 
 
+def test_pipeline_keeps_rows_without_an_id_and_repeats_none(spark, tmp_path):
+    # Made-up texts of one source, which the mix takes once or twice each.
+    rng = random.Random(7)
+    texts = [" ".join(f"word{rng.randrange(1000)}" for _ in range(40 + i)) for i in range(20)]
+    rows = [(None if i < 3 else i, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    spark.createDataFrame([*rows, rows[10], rows[10]], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    got = Counter((r.doc_id, tuple(r.tokens)) for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    assert Counter(i for i, _ in got) == Counter(r[0] for r in rows)
+    assert set(got.values()) <= {1, 2}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
