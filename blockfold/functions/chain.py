@@ -14,8 +14,9 @@ TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523
 TRANSFER_TOPICS_PREFIX = '["' + TRANSFER_TOPIC + '"'
 
 WEI_DECIMALS = 18
-_JSON_TEXT = r'(?:"[^"\\]*(?:\\.[^"\\]*)*"|null)'
-STRING_ARRAY = rf"^\s*\[\s*(?:{_JSON_TEXT}\s*(?:,\s*{_JSON_TEXT}\s*)*)?\]\s*$"
+# Possessive repetition never goes back, so that texts of any length match without recursion.
+_JSON_TEXT = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|null)'
+STRING_ARRAY = rf"^\s*+\[\s*+(?:{_JSON_TEXT}\s*+(?:,\s*+{_JSON_TEXT}\s*+)*+)?+\]\s*+$"
 
 
 def col(c: Column | str) -> Column:

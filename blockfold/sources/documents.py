@@ -3,9 +3,10 @@
 A response line holds one block document or a JSON array of them. A line counts only if the
 whole line is one valid JSON object or array: blank lines, lines cut off mid-document, lines
 followed by junk and HTML error pages are skipped whole, never partly. The guard wraps the line
-twice: ``[line]`` must hold one value and ``[line,0]`` two. A line that closes the bracket itself
-and goes on with junk passes the first test only. The line must also parse as strict JSON, which
-rules out single quotes, and open with ``{`` or ``[``.
+twice: it must be the one value of an array, and a value of an object that goes on after it. A line
+that closes the bracket around it itself and goes on with junk passes one of the two at most. The
+second also parses strictly, which rules out single quotes, and the line must open with ``{`` or
+``[``. Neither limits the length of a line.
 
 Flattening turns documents into the four raw tables. Inside a document, a trace or log finds
 its transaction hash by transaction index among the document's own transactions (the last
@@ -24,15 +25,15 @@ from blockfold.functions.chain import json_int_array_text, json_string_array_tex
 from blockfold.functions.numbers import hex_quantity_text
 from blockfold.schemas import BLOCK_DOCUMENT
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def line_is_document(line: Column) -> Column:
     """True when the whole line is exactly one JSON object or array."""
     single_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    nothing_after = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
-    strict = F.try_parse_json(line).isNotNull()
+    within = F.from_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":0}')), "end int", STRICT_JSON)
     opener = F.regexp_extract(line, r"^\s*(.)", 1)
-    return F.coalesce(single_value & nothing_after & opener.isin("{", "[") & strict, F.lit(False))
+    return F.coalesce(single_value & (within["end"] == 0) & opener.isin("{", "["), F.lit(False))
 
 
 def with_line_status(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Which texts count as JSON: made-up lines, most of them damaged on purpose."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from blockfold.functions.chain import TRANSFER_TOPIC, topics_array
 from blockfold.operators import transfers
@@ -21,6 +22,10 @@ GOOD = '{"header":{"number":7,"hash":"0xab"},"transactions":[],"traces":[],"logs
         (GOOD[:-5], []),
         (GOOD.replace('"', "'"), []),
         ("<html>", []),
+        (GOOD.replace('"logs":[]', '"logs":[],"logs":[]'), [7]),
+        (GOOD + ',"end":0} junk', []),
+        (GOOD + "] junk [", []),
+        (GOOD.replace("[]", "[NaN]", 1), []),
         ("", []),
         ("12", []),
     ],
@@ -31,6 +36,23 @@ def test_lines(spark, line, numbers):
     assert documents.with_line_status(lines).collect()[0].usable == bool(numbers)
 
 
+def test_a_line_of_130_megabytes(spark):
+    line = F.concat(F.lit(GOOD[:-1]), F.repeat(F.lit(" "), F.lit(130_000_000)), F.lit("}"))
+    rows = documents.parse_block_documents(spark.range(1).select(F.col("id").alias("line_id"), line.alias("line"))).collect()
+    assert [r.block_number for r in rows] == [7]
+
+
+def test_many_and_long_topics(spark):
+    many = '"' + "a" * 66 + '", '
+    texts = spark.range(1).select(
+        F.concat(F.lit("["), F.repeat(F.lit(many), F.lit(20_000)), F.lit('"b"]')).alias("many"),
+        F.concat(F.lit('["'), F.repeat(F.lit('\\"x'), F.lit(300_000)), F.lit('"]')).alias("long"),
+        F.concat(F.lit('["'), F.repeat(F.lit('\\"x'), F.lit(300_000)), F.lit("]")).alias("open"),
+    )
+    row = texts.select(F.size(topics_array("many")).alias("n"), F.length(topics_array("long")[0]).alias("length"), topics_array("open").alias("none")).first()
+    assert (row.n, row.length, row.none) == (20_001, 600_000, None)
+
+
 def test_topics(spark):
     texts = {'["a","b"]': ["a", "b"], " [ ] ": [], '["a"] junk': None, "['a']": None, '{"a":1}': None, '["a': None, '["\\"x"]': ['"x']}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", topics_array("t").alias("a")).collect()
@@ -39,7 +61,7 @@ def test_topics(spark):
 
 def test_exact_amount_trims_as_the_amount_does(spark):
     topics = f'["{TRANSFER_TOPIC}","0x{"1" * 64}","0x{"2" * 64}"]'
-    rows = [("0x1", 5, 0, "0xT", topics, " 0x10 "), ("0x1", 5, 1, "0xT", topics, "0x" + "f" * 64), ("0x1", 5, 2, "0xT", topics, "")]
+    rows = [("0x1", 5, 0, "0xT", topics, " 0x10 "), ("0x1", 5, 1, "0xT", topics, "0x" + "f" * 64), ("0x1", 5, 2, "0xT", topics, ""), ("0x1", 5, 3, "0xT", topics, " 123 "), ("0x1", 5, 4, "0xT", topics, "0xg")]
     logs = spark.createDataFrame(rows, "transaction_hash string, block_number bigint, log_index bigint, address string, topics string, data string")
     got = {r.log_index: r.amount_text for r in transfers.exact_token_amounts(logs).collect()}
-    assert got == {0: "16", 1: str(2**256 - 1), 2: None}
+    assert got == {0: "16", 1: str(2**256 - 1), 2: None, 3: "123", 4: None}
