@@ -57,9 +57,9 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
 
 def _touched_blocks(store: LandingStore, batch, scratch: str) -> DataFrame:
     """Block numbers that landing ``batch`` would add logs or headers to (materialised)."""
-    stored_logs = store.read("logs").drop("log_id")
+    stored_logs = store.key_index("logs").rows_near(batch.logs).drop("log_id")
     new_logs = new_rows(batch.logs, stored_logs, ["transaction_hash", "log_index"], null_key="transaction_hash")
-    new_blocks = batch.blocks.join(store.read("blocks").select("block_number"), "block_number", "left_anti")
+    new_blocks = batch.blocks.join(store.blocks_near(batch.blocks).select("block_number"), "block_number", "left_anti")
     touched = new_logs.select("block_number").unionByName(new_blocks.select("block_number")).distinct()
     run = uuid.uuid4().hex
     touched.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{scratch}/touched_blocks")

@@ -4,7 +4,8 @@ Landing tables (block-bucketed Parquet): blocks, transactions, traces, logs, plu
 offset log. A batch is typed by the landing rules and deduplicated (the least row per key wins
 inside the batch); a row is inserted only when its key is not stored yet, so stored rows are
 never changed and replaying a batch adds nothing. New traces and logs get ids that continue
-after the largest id already stored in their block.
+after the largest id already stored in their block. An index of the stored keys (``sinks.key_index``)
+tells which few buckets a batch must be compared with.
 
 After landing, the offset of the pipeline advances to the last block received, never backwards,
 and only after the writes succeeded. The published tables are rebuilt in full from the landing
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from blockfold import schemas
 from blockfold.operators import clean, landing, marts, tokens, transfers
 from blockfold.operators.ids import ID_BLOCK_SHIFT, rank_within_group
+from blockfold.functions.chain import block_bucket
 from blockfold.sinks.bucketed import DEFAULT_BUCKET_SIZE, BucketedTable, new_rows
+from blockfold.sinks.key_index import KeyIndex
 from blockfold.sources import documents
 from blockfold.sources.tables import RawTables
 
@@ -105,19 +108,30 @@ class LandingStore:
         offsets.select(*[f.name for f in schemas.INGEST_OFFSETS.fields]).write.mode("append").parquet(self.offsets_path)
 
     # Insert-if-absent per table; each returns the number of rows added.
-    def _append_counted(self, name: str, rows: DataFrame) -> int:
-        obs = Observation(f"land-{name}-{uuid.uuid4().hex[:8]}")
-        self.table(name).append(rows.observe(obs, F.count(F.lit(1)).alias("n")))
-        return int(obs.get["n"])
+
+    def key_index(self, name: str) -> KeyIndex:
+        """Where the keys of a landing table are stored (blocks are found by their number alone)."""
+        table = self.table(name)
+        return {
+            "transactions": lambda: KeyIndex(table, ("hash",)),
+            "traces": lambda: KeyIndex(table, ("transaction_hash", "trace_address"), "transaction_hash", ("trace_id",)),
+            "logs": lambda: KeyIndex(table, ("transaction_hash", "log_index"), "transaction_hash", ("log_id",)),
+        }[name]()
+
+    def blocks_near(self, batch: DataFrame) -> DataFrame:
+        """Landed headers of the buckets that the batch's block numbers fall in."""
+        bucket = block_bucket(F.col("block_number"), self.bucket_size)
+        return self.table("blocks").read_buckets([r[0] for r in batch.select(bucket).distinct().collect()])
 
     def insert_blocks(self, batch: DataFrame) -> int:
-        return self._append_counted("blocks", new_rows(batch, self.read("blocks"), ["block_number"]))
+        return self.table("blocks").append(new_rows(batch, self.blocks_near(batch), ["block_number"]))
 
     def insert_transactions(self, batch: DataFrame) -> int:
-        return self._append_counted("transactions", new_rows(batch, self.read("transactions"), ["hash"]))
+        stored = self.key_index("transactions").rows_near(batch, record=True)
+        return self.table("transactions").append(new_rows(batch, stored, ["hash"]))
 
     def _insert_with_ids(self, name: str, batch: DataFrame, key: list[str], id_col: str, order: list[str], slices) -> int:
-        stored = self.read(name)
+        stored = self.key_index(name).rows_near(batch, record=True)
         fresh = new_rows(batch, stored.drop(id_col), key, null_key="transaction_hash")
         lo, hi = batch.agg(F.min("block_number"), F.max("block_number")).collect()[0]
         in_range = self.table(name).read(lo, hi) if lo is not None else stored.limit(0)
@@ -131,7 +145,7 @@ class LandingStore:
             id_col,
             F.col("block_number") * F.lit(ID_BLOCK_SHIFT) + F.coalesce("_base", F.lit(0)) + F.col("_rank"),
         )
-        return self._append_counted(name, with_ids.drop("_rank", "_base"))
+        return self.table(name).append(with_ids.drop("_rank", "_base"))
 
     def insert_traces(self, batch: DataFrame) -> int:
         return self._insert_with_ids(
@@ -193,10 +207,10 @@ def load_landing_from_raw(store: LandingStore, raw: RawTables) -> dict[str, int]
     The store holds nothing yet, so rows are appended without the insert-if-absent anti-joins.
     """
     return {
-        "blocks": store._append_counted("blocks", landing.conform_landing_blocks(raw.blocks)),
-        "transactions": store._append_counted("transactions", clean.clean_transactions(raw.transactions)),
-        "traces": store._append_counted("traces", landing.assign_trace_ids(raw.traces)),
-        "logs": store._append_counted("logs", landing.assign_log_ids(raw.logs)),
+        "blocks": store.table("blocks").append(landing.conform_landing_blocks(raw.blocks)),
+        "transactions": store.table("transactions").append(clean.clean_transactions(raw.transactions)),
+        "traces": store.table("traces").append(landing.assign_trace_ids(raw.traces)),
+        "logs": store.table("logs").append(landing.assign_log_ids(raw.logs)),
     }
 
 

@@ -22,7 +22,7 @@ import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -94,28 +94,47 @@ class BucketedTable:
             )
         return df.filter(cond).drop(BUCKET_COL)
 
-    def append(self, df: DataFrame) -> None:
-        self._with_bucket(df).write.mode("append").partitionBy(BUCKET_COL).parquet(self.path)
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Rows of whole buckets, without the bucket."""
+        return self.read_all().filter(F.col(BUCKET_COL).isin(buckets)).drop(BUCKET_COL)
 
-    def replace_range(self, batch: DataFrame, start: int, end: int, staging_root: str) -> None:
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        """Rows with their bucket, each bucket in one task or, if it is large, in a few.
+
+        So a write gives few files for each bucket, however many tasks the rows come from.
+        """
+        return self._with_bucket(df).hint("rebalance", BUCKET_COL)
+
+    def append(self, df: DataFrame) -> int:
+        """Add rows; returns how many."""
+        return self._write(df, "append", self.path, F.lit(True))
+
+    def _write(self, df: DataFrame, mode: str, path: str, counted: Column) -> int:
+        """Write rows by bucket and return how many of them meet ``counted``."""
+        # Counted above the exchange: what lies below it is skipped, count and all, when it gives no row.
+        seen = Observation(f"rows-{uuid.uuid4().hex[:12]}")
+        self._clustered(df).observe(seen, F.count_if(counted).alias("n")).write.mode(mode).partitionBy(BUCKET_COL).parquet(path)
+        return int(seen.get["n"])
+
+    def replace_range(self, batch: DataFrame, start: int, end: int, staging_root: str) -> int:
         """Make the rows of ``[start, end]`` exactly ``batch``; rows outside the range stay.
 
-        An empty batch empties the range. Buckets left without rows lose their storage.
+        An empty batch empties the range. Buckets left without rows lose their storage. Returns the
+        number of rows in the range.
         """
         lo, hi = bucket_range(start, end, self.bucket_size)
         touched = self.read_all().filter(F.col(BUCKET_COL).between(lo, hi)).drop(BUCKET_COL)
         inside = batch.filter(F.col(self.block_col).between(start, end))
         outside = touched.filter(~F.col(self.block_col).between(start, end))
         staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-        self._with_bucket(outside.unionByName(inside)).write.mode("overwrite").partitionBy(
-            BUCKET_COL
-        ).parquet(staging)
+        count = self._write(outside.unionByName(inside), "overwrite", staging, F.col(self.block_col).between(start, end))
         staged = self.spark.read.schema(self.stored_schema).parquet(staging)
         # Only buckets that hold rows before or after take part, however wide the range is.
         stored = self.read_all().filter(F.col(BUCKET_COL).between(lo, hi))
         before, after = ({r[0] for r in t.select(BUCKET_COL).distinct().collect()} for t in (stored, staged))
         if before | after:
             self._swap(staged, sorted(before | after), sorted(before - after))
+        return count
 
     def replace_blocks(self, rows: DataFrame, blocks: DataFrame, staging_root: str) -> None:
         """Make the rows of the block numbers in ``blocks`` (column ``block_number``) exactly ``rows``.
@@ -128,11 +147,11 @@ class BucketedTable:
         )
         if not buckets:
             return
-        touched = self.read_all().filter(F.col(BUCKET_COL).isin(buckets)).drop(BUCKET_COL)
+        touched = self.read_buckets(buckets)
         kept = touched.join(keys, self.block_col, "left_anti")
         fresh = rows.join(keys, self.block_col, "left_semi")
         staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-        self._with_bucket(kept.unionByName(fresh)).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
+        self._clustered(kept.unionByName(fresh)).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
         staged = self.spark.read.schema(self.stored_schema).parquet(staging)
         kept_buckets = {r[0] for r in staged.select(BUCKET_COL).distinct().collect()}
         self._swap(staged, buckets, [b for b in buckets if b not in kept_buckets])

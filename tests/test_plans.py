@@ -108,7 +108,7 @@ def test_incremental_refresh_moves_null_day_group(spark):
     )
     base = _tmp()
     store = rel.LandingStore(spark, f"{base}/landing").create()
-    store._append_counted("logs", landing.assign_log_ids(logs))
+    store.table("logs").append(landing.assign_log_ids(logs))
     tokens = spark.createDataFrame([], schemas.TOKEN_METADATA)
     mart_path = f"{base}/mart"
     before = incremental.write_full_mart(spark, store, tokens, mart_path).collect()
