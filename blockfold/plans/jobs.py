@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockfold import schemas
-from blockfold.operators import clean, landing, marts, offsets, quality, tokens, transfers
+from blockfold.operators import balances, call_trees, clean, landing, marts, offsets, quality, repairs, tokens, transfers, users
+from blockfold.plans import etl_run
 from blockfold.plans import relational as rel
 from blockfold.plans import transfer_pipeline as tp
 from blockfold.session import ensure_utc, run_dir
@@ -414,3 +415,57 @@ def reorg_affected_transfers_job(spark: SparkSession, root: str) -> DataFrame:
     enriched = transfers.enrich_token_transfers(transfers.decode_token_transfers(raw.logs), raw.token_metadata)
     fact = marts.etl_fact_transfers(transfers.unified_transfers(native, transfers.erc20_transfers(enriched)), clean.clean_blocks(raw.blocks))
     return marts.reorg_affected_transfers(fact, raw.blocks)
+
+
+def etl_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whole run from new indexer lines to the published fact and dimension; returns the fact as built."""
+    raw = _raw(spark, root)
+    store = etl_run.EtlStore(spark, f"{run_dir(spark, 'etl')}/store").create(raw.token_metadata)
+
+    def recorded(wanted: DataFrame) -> DataFrame:
+        calls = raw.token_calls
+        return calls.join(wanted, F.lower(calls["token_address"]) == wanted["token_address"], "left_semi")
+
+    return etl_run.run_etl(store, raw.documents, recorded).fact
+
+
+def backfill_transfer_metadata_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the fact with the old token cache, refresh the cache, and complete the stored transfers."""
+    raw = _raw(spark, root)
+    base = run_dir(spark, "backfill")
+    built = etl_run.build_fact(raw.traces, raw.logs, clean.clean_blocks(raw.blocks), raw.token_metadata)
+    fact = BucketedTable(spark, f"{base}/fact_transfers", built.schema).create()
+    fact.append(built)
+    tokens.refresh_token_metadata(raw.logs, raw.token_metadata, raw.token_calls).write.parquet(f"{base}/added")
+    added = spark.read.schema(schemas.TOKEN_METADATA).parquet(f"{base}/added")
+    return tp.backfill_transfer_metadata(fact, added, f"{base}/staging")
+
+
+def reverted_native_transfers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Native transfers that a failed call above them undid."""
+    return call_trees.reverted_native_transfers(clean.clean_traces(_raw(spark, root).traces))
+
+
+def token_holder_balances_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running balance of every holder and token by UTC day."""
+    raw = _raw(spark, root)
+    blocks = clean.blocks_one_per_height(clean.clean_blocks(raw.blocks))
+    return balances.token_holder_balances(transfers.decode_token_transfers(raw.logs), blocks)
+
+
+def active_user_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many users of each day's newcomers come back later."""
+    raw = _raw(spark, root)
+    return users.active_user_retention(clean.clean_transactions(raw.transactions), landing.conform_landing_blocks(raw.blocks))
+
+
+def rolling_active_users_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users of the last 1, 7 and 30 days."""
+    raw = _raw(spark, root)
+    return users.rolling_active_users(clean.clean_transactions(raw.transactions), landing.conform_landing_blocks(raw.blocks))
+
+
+def landing_repair_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requests for all heights that are missing or have several headers."""
+    raw = _raw(spark, root)
+    return repairs.landing_repair_requests(raw.blocks, raw.transactions, raw.traces, raw.logs)

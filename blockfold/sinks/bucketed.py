@@ -19,6 +19,7 @@ replacement gives the same table, so a failed run is retried rather than repaire
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -27,12 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from blockfold.functions.chain import block_bucket
-from blockfold.operators.joins import bounded_broadcast
 
 BUCKET_COL = "block_bucket"
 DEFAULT_BUCKET_SIZE = 1000
-# Distinct keys of one landing batch broadcast to filter the stored keys (about 100 bytes each).
-MAX_BROADCAST_BATCH_KEYS = 2_000_000
 
 
 @contextmanager
@@ -136,6 +134,13 @@ class BucketedTable:
             self._swap(staged, sorted(before | after), sorted(before - after))
         return count
 
+    def update_buckets(self, buckets: list[int], change: Callable[[DataFrame], DataFrame], staging_root: str) -> None:
+        """Rewrite the rows of whole buckets by ``change``, which keeps each row in its bucket."""
+        if buckets:
+            staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
+            self._clustered(change(self.read_buckets(buckets))).write.partitionBy(BUCKET_COL).parquet(staging)
+            self._swap(self.spark.read.schema(self.stored_schema).parquet(staging), buckets, [])
+
     def replace_blocks(self, rows: DataFrame, blocks: DataFrame, staging_root: str) -> None:
         """Make the rows of the block numbers in ``blocks`` (column ``block_number``) exactly ``rows``.
 
@@ -192,29 +197,19 @@ def _and(conds: list[Column]) -> Column:
     return out
 
 
-def stored_keys_in_batch(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """Stored keys that also occur in ``batch``, without shuffling the stored table.
-
-    A batch (a landing run or micro-batch) is small next to the stored history. Its distinct
-    keys are broadcast when a bounded count shows they are few, so the stored key columns are
-    filtered where they are scanned; only matches travel on. A batch above the bound falls back
-    to a shuffle join.
-    """
-    keys = batch.select(*key).distinct()
-    return stored.select(*key).join(bounded_broadcast(keys, MAX_BROADCAST_BATCH_KEYS), key, "left_semi")
-
-
 def new_rows(batch: DataFrame, stored: DataFrame, key: list[str], null_key: str | None = None) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored (``left_anti``).
+    """Rows of ``batch`` whose key is not among the stored rows (``left_anti``).
+
+    ``stored`` should be cut to the buckets that may hold the batch's keys (``sinks.key_index``).
 
     When ``null_key`` is given, batch rows where that column is NULL are compared with stored
     rows on every column, NULL-safely: such rows never conflict unless identical.
     """
     if null_key is None:
-        return batch.join(stored_keys_in_batch(stored, batch, key), key, "left_anti")
+        return batch.join(stored.select(*key), key, "left_anti")
     keyed = batch.filter(F.col(null_key).isNotNull())
     unkeyed = batch.filter(F.col(null_key).isNull())
-    stored_keyed = stored_keys_in_batch(stored.filter(F.col(null_key).isNotNull()), keyed, key)
+    stored_keyed = stored.filter(F.col(null_key).isNotNull()).select(*key)
     stored_unkeyed = stored.filter(F.col(null_key).isNull()).select(*batch.columns)
     fresh_keyed = keyed.join(stored_keyed, key, "left_anti")
     cond = null_safe_key_match(unkeyed, stored_unkeyed, batch.columns)

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockfold.functions.chain import block_bucket
-from blockfold.operators.joins import bounded_broadcast
-from blockfold.sinks.bucketed import BUCKET_COL, MAX_BROADCAST_BATCH_KEYS, BucketedTable
+from blockfold.sinks.bucketed import BUCKET_COL, BucketedTable
 
 ENTRIES = "key_hash bigint, block_bucket bigint, part int"
 COMPLETE = "folder string, made_at timestamp"
+# Key hashes of a batch (8 bytes each) that may be broadcast to filter the index.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,6 @@ class KeyIndex:
     def rebuild(self) -> str:
         """Build the index from the table, in a new folder. Many small additions become few files."""
         folder = f"entries-{uuid.uuid4().hex[:12]}"
-        self.table.spark.createDataFrame([], ENTRIES).write.partitionBy("part").parquet(f"{self.path}/{folder}")
         self._add(self._entries(self.table.read()), folder)
         made = self.table.spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("made_at"))
         made.write.mode("append").parquet(f"{self.path}/complete")
@@ -84,10 +84,12 @@ class KeyIndex:
     def matches(self, batch: DataFrame, folder: str | None = None) -> DataFrame:
         """Entries of the index whose key hash occurs in the batch; only the parts it touches are read."""
         entries = self._entries(batch)
-        touched = [r["part"] for r in entries.select("part").distinct().collect()]
-        hashes = bounded_broadcast(entries.select("key_hash").distinct(), MAX_BROADCAST_BATCH_KEYS)
+        touched = entries.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()
+        hashes = entries.select("key_hash")
+        if sum(r["n"] for r in touched) <= MAX_BROADCAST_HASHES:
+            hashes = F.broadcast(hashes)
         index = self._read(folder or self._current())
-        return index.filter(F.col("part").isin(touched)).join(hashes, "key_hash", "left_semi")
+        return index.filter(F.col("part").isin([r["part"] for r in touched])).join(hashes, "key_hash", "left_semi")
 
     def rows_near(self, batch: DataFrame, record: bool = False) -> DataFrame:
         """The table's rows of all buckets that may hold a key of the batch.

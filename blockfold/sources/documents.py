@@ -41,19 +41,27 @@ def with_line_status(lines: DataFrame) -> DataFrame:
     return lines.withColumn("usable", line_is_document(F.col("line")))
 
 
-def documents(lines: DataFrame) -> DataFrame:
-    """One row per block document: the line's columns, ``position`` in the line and ``doc``."""
-    usable = with_line_status(lines).filter("usable").drop("usable")
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Each line with ``usable`` and its block documents ``docs`` in place of the text."""
     is_array = F.regexp_extract(F.col("line"), r"^\s*(.)", 1) == "["
     docs = F.when(is_array, F.from_json("line", ArrayType(BLOCK_DOCUMENT))).otherwise(
         F.array(F.from_json("line", BLOCK_DOCUMENT))
     )
-    exploded = usable.select(
-        *[c for c in lines.columns if c != "line"], F.posexplode(docs).alias("position", "doc")
-    )
+    return with_line_status(lines).withColumn("docs", F.when(F.col("usable"), docs)).drop("line")
+
+
+def line_documents(parsed: DataFrame) -> DataFrame:
+    """One row per block document of parsed lines: the line's columns, ``position`` in the line and ``doc``."""
+    kept = parsed.filter("usable").drop("usable")
+    exploded = kept.select(*[c for c in kept.columns if c != "docs"], F.posexplode("docs").alias("position", "doc"))
     return exploded.filter(F.col("doc").isNotNull()).withColumn("position", F.col("position").cast("int"))
 
 
+def documents(lines: DataFrame) -> DataFrame:
+    """One row per block document of raw lines (see ``line_documents``)."""
+    return line_documents(parsed_lines(lines))
+
+
 def _size(c: Column) -> Column:
     return F.coalesce(F.size(c), F.lit(0)).cast("int")
 

@@ -8,8 +8,8 @@ and the time it was received; parsing and flattening are left to ``sources.docum
 Transports (option ``transport``):
 
 - ``http`` (default): POST a JSON body to option ``url`` and read the JSON-lines response; a
-  non-200 status fails the task (Spark retries it). Option ``body`` is the service's own request as
-  a JSON object (type, field masks, flags); ``fromBlock`` and ``toBlock`` of the chunk are added.
+  non-200 status fails the task (Spark retries it). Option ``body`` replaces the default request, a
+  JSON object of type, flags and fields; ``fromBlock`` and ``toBlock`` of the chunk are added.
 - ``files``: read the recorded response of a chunk from ``<folder>/<from>-<to>.jsonl`` or from the
   text files in ``<folder>/chunk=<from>-<to>/``; a chunk without either is an error, as its lines
   would be missing. Used offline.
@@ -26,7 +26,8 @@ import os
 import urllib.request
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
@@ -34,7 +35,21 @@ from blockfold.operators.offsets import CHUNK_SIZE
 
 SOURCE_NAME = "blockfold_indexer"
 LINE_SCHEMA = "request_from bigint, request_to bigint, received_at timestamp, line_number bigint, line string"
-DEFAULT_FIELDS = ["header", "transactions", "traces", "logs"]
+# What one request asks for: all blocks of its range with every field that the landing tables need.
+FIELDS = {
+    "block": ["number", "timestamp", "hash", "gasUsed", "gasLimit"],
+    "transaction": ["transactionIndex", "hash", "from", "to", "value", "gas", "gasPrice"],
+    "trace": ["transactionIndex", "traceAddress", "type", "error", "callType", "callFrom", "callTo", "callValue"],
+    "log": ["transactionIndex", "logIndex", "address", "data", "topics"],
+}
+DEFAULT_REQUEST = {
+    "type": "evm",
+    "includeAllBlocks": True,
+    "transactions": [{}],
+    "traces": [{}],
+    "logs": [{}],
+    "fields": {part: dict.fromkeys(names, True) for part, names in FIELDS.items()},
+}
 HTTP_TIMEOUT_SECONDS = 30
 
 
@@ -54,6 +69,12 @@ def request_body(start: int, end: int, template: dict) -> bytes:
     return json.dumps({**template, "fromBlock": start, "toBlock": end}).encode()
 
 
+def request_text(start: Column, end: Column, template: dict = DEFAULT_REQUEST) -> Column:
+    """The request for each row's block range, as JSON text."""
+    rest = json.dumps(template)[1:]
+    return F.concat(F.lit('{"fromBlock": '), start, F.lit(', "toBlock": '), end, F.lit(", "), F.lit(rest))
+
+
 def _fetch_http(url: str, start: int, end: int, template: dict) -> Iterator[str]:
     request = urllib.request.Request(url, data=request_body(start, end, template), headers={"Content-Type": "application/json"}, method="POST")
     with urllib.request.urlopen(request, timeout=HTTP_TIMEOUT_SECONDS) as response:
@@ -86,7 +107,7 @@ class IndexerReader(DataSourceReader):
         self.transport = options.get("transport", "http")
         self.url = options.get("url")
         self.folder = options.get("folder")
-        self.body = json.loads(options.get("body", json.dumps({"fields": DEFAULT_FIELDS})))
+        self.body = json.loads(options.get("body", json.dumps(DEFAULT_REQUEST)))
 
     def partitions(self) -> list[InputPartition]:
         return [ChunkPartition(s, e) for s, e in chunk_bounds(self.start, self.end, self.chunk_size)]

@@ -32,7 +32,7 @@ from blockfold import schemas
 from blockfold.functions.chain import utc_day
 from blockfold.operators import clean, landing, marts, transfers
 from blockfold.operators.joins import bounded_broadcast
-from blockfold.sinks.bucketed import DEFAULT_BUCKET_SIZE, MAX_BROADCAST_BATCH_KEYS, BucketedTable, replace_partitions
+from blockfold.sinks.bucketed import DEFAULT_BUCKET_SIZE, BucketedTable, replace_partitions
 
 DAY_KEY = "day_key"
 NULL_DAY = "none"
@@ -43,6 +43,9 @@ SOURCE_SCHEMAS = {
     "transactions": schemas.RAW_TRANSACTIONS,
 }
 
+# Distinct keys of a micro-batch broadcast to filter stored rows (about 100 bytes each).
+MAX_BROADCAST_BATCH_KEYS = 2_000_000
+
 
 def _small(keys: DataFrame) -> DataFrame:
     """Broadcast a micro-batch's keys when a bounded count shows they are few."""
