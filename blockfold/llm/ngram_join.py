@@ -12,13 +12,15 @@ many documents share hardly ever joins them.
    different sets, so a large group gets a few pivots and not just one.
 3. Compare how the n-grams of both sets spread over small ranges (the suffix filter), then verify the
    pairs that are left against the whole sets, once. Links give first components.
-4. In lists that still hold several components, pair the sets outside the largest component with all
+4. In lists that still hold several components, compare the most central set with the sets of other
+   components, again and again until no components join any more.
+5. In lists that hold several components even then, pair the sets outside the largest component with all
    sets of other components. All n-grams that two prefixes share meet here, so their number and last
    places bound the whole intersection; what passes is filtered and verified as before. Pairs within
    one component can't change any component, so a large group of near copies costs a few pairs for
    each copy and not all its pairs.
 
-Steps 2 to 4 find every link that joins two components, whatever the sizes of lists.
+Steps 2 to 5 find every link that joins two components, whatever the sizes of lists.
 """
 
 from __future__ import annotations
@@ -251,6 +253,23 @@ class _Verifier:
         return linked.filter("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
+def _with_central_sets(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each list's most central set with the list's sets of other components.
+
+    A central set shares most of its prefix with others. In a group of near copies that is the text nearest
+    to the original, which links with copies that are too far from each other.
+    """
+    shared = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("shared"))
+    placed = members.join(shared, "set_id").join(components, F.col("set_id") == F.col("id")).drop("id")
+    parts = placed.groupBy("gram").agg(
+        F.max(F.struct("shared", F.col("set_id").alias("id"), "size", "at", "component")).alias("central"),
+        (F.min("component") != F.max("component")).alias("several"),
+    )
+    met = placed.join(parts.filter("several"), "gram").filter("component != central.component")
+    near = met.filter(_possible(percent, "size", "at", "central.size", "central.at"))
+    return near.select(F.least("set_id", "central.id").alias("a"), F.greatest("set_id", "central.id").alias("b")).distinct()
+
+
 def _between_components(stage: Stage, members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets in different components whose prefixes share enough for a link."""
     placed = members.join(components, members["set_id"] == components["id"]).drop("id")
@@ -325,6 +344,10 @@ def similar_documents(docs: DataFrame, n: int = N, percent: int = PERCENT, id_co
     )
     ids = classes.select(F.col("set_id").alias("id"))
     components = stage.save(connected_components(ids, links))
+    # Each round joins what central sets reach, until that joins no components any more.
+    while not (found := linked(stage.save(_with_central_sets(members, components, percent)))).isEmpty():
+        links = links.unionByName(found)
+        components = stage.save(connected_components(ids, links))
     more = linked(stage.save(_between_components(stage, members, components, percent)))
     if not more.isEmpty():
         components = stage.save(connected_components(ids, links.unionByName(more)))
