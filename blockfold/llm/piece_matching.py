@@ -3,7 +3,7 @@
 The distinct new units of a batch are joined to one text. Its suffixes are sorted by as many
 characters as the longest piece has, and every piece is found by binary search as a range of
 suffixes. The ranges give all edges of the lattice, which are sorted by position and relaxed
-(``vocabulary.Lattice``). Encoded units are kept for later batches, up to a bounded number.
+(``vocabulary.Lattice``). Encoded units are kept for later batches, up to a bounded size.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockfold.llm.tables import read_table
-from blockfold.llm.vocabulary import BPE, Lattice, Vocabulary, units, vocabulary
+from blockfold.llm.vocabulary import BPE, TEXT_AT_ONCE, UNITS_AT_ONCE, Kept, Lattice, Vocabulary, grouped, units, vocabulary
 
-KEPT_UNITS = 1_000_000
-ROWS = 1000
 _PACKED = 4  # characters in one 64-bit key
 
 
@@ -84,7 +83,7 @@ class Encoder:
         self.vocab = vocabulary(path)
         self.match = SuffixMatcher(self.vocab)
         self.dtype = np.uint16 if self.vocab.size < 65536 else np.uint32
-        self.kept: dict[str, bytes] = {}
+        self.kept = Kept()
 
     def _bytes_of(self, char: str) -> np.ndarray:
         return self.vocab.bytes[np.frombuffer(char.encode("utf-8", "surrogatepass"), np.uint8)]
@@ -93,9 +92,8 @@ class Encoder:
         if self.vocab.kind == BPE:
             # Runs of spaces have pieces of equal score, which only merging in place gets right.
             for unit in [u for u in new if u.startswith("  ")]:
-                ids = [self.vocab.pieces.get(p) for p in self.vocab.merged(unit)[0]]
-                flat = [[i] if i is not None else self._bytes_of(p) for i, p in zip(ids, self.vocab.merged(unit)[0], strict=True)]
-                self.kept[unit] = np.concatenate(flat).astype(self.dtype).tobytes()
+                flat = [[i] if (i := self.vocab.pieces.get(p)) is not None else self._bytes_of(p) for p in self.vocab.merged(unit)[0]]
+                self.kept.keep(unit, np.concatenate(flat).astype(self.dtype).tobytes())
             new = [u for u in new if not u.startswith("  ")]
         if not new:
             return
@@ -121,13 +119,14 @@ class Encoder:
         packed = ids.astype(self.dtype).tobytes()
         width = np.dtype(self.dtype).itemsize
         cuts = (np.searchsorted(owner, np.arange(len(new) + 1)) * width).tolist()
-        self.kept.update((u, packed[a:b]) for u, a, b in zip(new, cuts[:-1], cuts[1:], strict=True))
+        for unit, a, b in zip(new, cuts[:-1], cuts[1:], strict=True):
+            self.kept.keep(unit, packed[a:b])
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         parts = [units(t) if t else [] for t in texts]
-        if len(self.kept) > KEPT_UNITS:
-            self.kept.clear()
-        self._encode_units(list(set().union(*parts).difference(self.kept)))
+        self.kept.trim()
+        for new in grouped(set().union(*parts).difference(self.kept), len, UNITS_AT_ONCE):
+            self._encode_units(new)
         return [np.frombuffer(b"".join(map(self.kept.__getitem__, p)), self.dtype) for p in parts]
 
 
@@ -136,12 +135,18 @@ def decode(vocab: Vocabulary, ids: np.ndarray) -> str:
     return b"".join(map(vocab.content.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of a bounded size of text; a longer text is alone."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+    for rows in grouped(range(batch.num_rows), sizes.__getitem__, TEXT_AT_ONCE):
+        yield batch.slice(rows[0], len(rows))
+
+
 def _encoded(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(path)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
+            for part in text_slices(batch):
                 texts = part["text"].to_pylist()
                 ids = encoder(texts)
                 flat = np.concatenate(ids).astype(np.int32)

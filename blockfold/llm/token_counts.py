@@ -1,9 +1,9 @@
 """Exact token counts without the tokens: a count-only best path.
 
 An Aho-Corasick automaton lists every vocabulary match in a batch of distinct units. Dynamic
-programming then carries, to each place, the best way to reach it: for a unigram model the best score
-with the tokenizer's tie rule (the earliest start wins), for a byte-pair model the one piece that the
-merges leave there. Walking back counts pieces; bytes of characters without a piece count one each.
+programming then carries, to each place, the best way to reach it and its number of tokens: for a unigram
+model the best score with the tokenizer's tie rule (the earliest start wins), for a byte-pair model the one
+piece that the merges leave there. Characters without a piece count one token for each of their bytes.
 """
 
 from __future__ import annotations
@@ -17,12 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockfold.llm.piece_matching import default_model
+from blockfold.llm.piece_matching import default_model, text_slices
 from blockfold.llm.tables import read_table
-from blockfold.llm.vocabulary import BPE, Lattice, units, vocabulary
-
-KEPT_UNITS = 1_000_000
-ROWS = 1000
+from blockfold.llm.vocabulary import BPE, UNITS_AT_ONCE, Kept, Lattice, grouped, units, vocabulary
 
 
 class TokenCounter:
@@ -34,7 +31,7 @@ class TokenCounter:
         for piece, i in self.vocab.usable.items():
             self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
-        self.kept: dict[str, int] = {}
+        self.kept = Kept()
 
     def _in_place(self, unit: str) -> int:
         return sum(1 if p in self.vocab.pieces else len(p.encode("utf-8", "surrogatepass")) for p in self.vocab.merged(unit)[0])
@@ -42,7 +39,8 @@ class TokenCounter:
     def _count_units(self, new: list[str]) -> None:
         if self.vocab.kind == BPE:
             # Runs of spaces have pieces of equal score, which only merging in place gets right.
-            self.kept.update((u, self._in_place(u)) for u in new if u.startswith("  "))
+            for unit in [u for u in new if u.startswith("  ")]:
+                self.kept.keep(unit, self._in_place(unit))
             new = [u for u in new if not u.startswith("  ")]
         if not new:
             return
@@ -56,18 +54,17 @@ class TokenCounter:
         alone[starts[self.vocab.lengths[pieces] == 1]] = False
         alone[begins + lengths] = False
         lattice = Lattice(self.vocab, begins, lengths)
-        last = lattice.relax(starts, pieces, np.flatnonzero(alone))
-        ends = lattice.path(last)
-        tokens = np.ones(len(ends), np.int64)
-        lost = last[ends] == self.vocab.unknown
-        tokens[lost] = [len(text[e - 1].encode("utf-8", "surrogatepass")) for e in ends[lost].tolist()]
-        self.kept.update(zip(new, np.bincount(lattice.unit[ends - 1], tokens, len(new)).astype(int).tolist(), strict=True))
+        unknown = np.flatnonzero(alone)
+        spelled = np.array([len(text[at].encode("utf-8", "surrogatepass")) for at in unknown.tolist()], np.int64)
+        lattice.relax(starts, pieces, unknown, spelled)
+        for unit, count in zip(new, lattice.counts[begins + lengths].tolist(), strict=True):
+            self.kept.keep(unit, count)
 
     def __call__(self, texts: list[str | None]) -> list[int]:
         parts = [units(t) if t else [] for t in texts]
-        if len(self.kept) > KEPT_UNITS:
-            self.kept.clear()
-        self._count_units(list(set().union(*parts).difference(self.kept)))
+        self.kept.trim()
+        for new in grouped(set().union(*parts).difference(self.kept), len, UNITS_AT_ONCE):
+            self._count_units(new)
         return [sum(map(self.kept.__getitem__, p)) for p in parts]
 
 
@@ -75,8 +72,7 @@ def _counted(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(path)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
+            for part in text_slices(batch):
                 yield pa.record_batch({"doc_id": part["doc_id"], "n_tokens": pa.array(counter(part["text"].to_pylist()), pa.int64())})
 
     return run

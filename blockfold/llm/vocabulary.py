@@ -13,7 +13,9 @@ the prefix's encoding, and it is the one that would not have merged with the pie
 from __future__ import annotations
 
 import functools
+import heapq
 import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -49,6 +51,7 @@ class Vocabulary:
         if len(self.bytes) != 256:
             raise ValueError("the model has no byte fallback")
         self.scores = np.array([p.score for p in model.pieces] + [min(p.score for p in model.pieces) - 10], np.float32)
+        self.ranks = self.scores.tolist()
         self.lengths = np.ones(self.size + 1, np.int64)
         self.content = [b""] * self.size
         for piece, i in self.pieces.items():
@@ -63,15 +66,29 @@ class Vocabulary:
 
     def merged(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
         """Merge the best-scored adjacent pair, leftmost first, until none is left; and the last pair merged."""
-        parts, last = list(text), None
-        while len(parts) > 1:
-            found = [(-self.scores[i], k) for k in range(len(parts) - 1) if (i := self.pieces.get(parts[k] + parts[k + 1])) is not None]
-            if not found:
-                break
-            k = min(found)[1]
-            last = parts[k], parts[k + 1]
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return parts, last
+        n = len(text)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))  # neighbours, by where parts begin
+        waiting: list[tuple[float, int, int]] = []
+
+        def offer(start: int) -> None:
+            if start >= 0 and after[start] < n and (i := self.pieces.get(text[start : after[after[start]]])) is not None:
+                heapq.heappush(waiting, (-self.ranks[i], start, after[after[start]]))
+
+        for start in range(n - 1):
+            offer(start)
+        last = None
+        while waiting:
+            _, start, end = heapq.heappop(waiting)
+            middle = after[start]
+            if middle < 0 or middle >= n or after[middle] != end:
+                continue  # one of both parts has merged with another since
+            last = text[start:middle], text[middle:end]
+            after[start], after[middle] = end, -1
+            if end < n:
+                before[end] = start
+            offer(before[start])
+            offer(start)
+        return [text[start : after[start]] for start in range(n) if after[start] >= 0], last
 
     def _learn_merges(self) -> None:
         """For both edges of each piece, the pieces that stood there while it was built, innermost last."""
@@ -150,6 +167,42 @@ def units(text: str) -> list[str]:
     return _UNIT.findall(" " + text.replace(SPACE, " ")) if text else []
 
 
+def grouped(items: Iterable, size: Callable, limit: int) -> Iterator[list]:
+    """The items in order, in groups of at most ``limit`` in total size; a larger item is alone."""
+    group, total = [], 0
+    for item in items:
+        if group and total + size(item) > limit:
+            yield group
+            group, total = [], 0
+        group.append(item)
+        total += size(item)
+    if group:
+        yield group
+
+
+class Kept(dict):
+    """Results for units, kept for later texts until they take too much memory."""
+
+    #: Bytes of units and results; each entry counts some for the dictionary itself.
+    LIMIT, ENTRY = 64_000_000, 200
+
+    def __init__(self) -> None:
+        self.size = 0
+
+    def keep(self, unit: str, result: bytes | int) -> None:
+        self[unit] = result
+        self.size += self.ENTRY + len(unit) + (len(result) if isinstance(result, bytes) else 0)
+
+    def trim(self) -> None:
+        if self.size > self.LIMIT:
+            self.clear()
+            self.size = 0
+
+
+#: Characters of texts, and of units new among them, that are encoded together.
+TEXT_AT_ONCE, UNITS_AT_ONCE = 2_000_000, 200_000
+
+
 class Lattice:
     """The best path through each of a batch of units. ``begins`` are their places in the batch's text."""
 
@@ -160,9 +213,16 @@ class Lattice:
         np.add.at(self.inside, begins, 1)
         self.unit = np.cumsum(self.inside) - 1
 
-    def relax(self, starts: np.ndarray, pieces: np.ndarray, unknown: np.ndarray) -> np.ndarray:
-        """The last piece of the path to each place, or -1. ``unknown`` are places of characters without a piece."""
+    def relax(self, starts: np.ndarray, pieces: np.ndarray, unknown: np.ndarray, unknown_tokens: np.ndarray | None = None) -> np.ndarray:
+        """The last piece of the path to each place, or -1. ``unknown`` are places of characters without a piece.
+
+        Given how many tokens those take (``unknown_tokens``), ``counts`` holds the tokens of each path after.
+        """
         vocab = self.vocab
+        counting = unknown_tokens is not None
+        if counting:
+            tokens = np.concatenate([np.ones(len(starts), np.int64), unknown_tokens])
+            self.counts = np.zeros(self.total, np.int64)
         starts, pieces = np.concatenate([starts, unknown]), np.concatenate([pieces, np.full(len(unknown), vocab.unknown)])
         ends = starts + vocab.lengths[pieces]
         reach = ends - self.begins[self.unit[starts]]
@@ -170,6 +230,7 @@ class Lattice:
         reach = reach.astype(np.uint16 if reach.max(initial=0) < 65536 else np.int64)
         order = np.argsort(reach, kind="stable") if vocab.kind == BPE else np.lexsort((starts, ends, reach))
         starts, pieces, ends, reach = starts[order], pieces[order], ends[order], reach[order]
+        tokens = tokens[order] if counting else None
         cuts = np.append(np.flatnonzero(np.diff(reach, prepend=-1)), len(reach))
         last = np.full(self.total, -1)
         if vocab.kind == UNIGRAM:
@@ -183,14 +244,17 @@ class Lattice:
                 good = first[s]
                 rest = np.flatnonzero(~good & (last[s] >= 0))
                 good[rest] = vocab.stays_apart(last[s[rest]], p[rest])
-                last[e[good]] = p[good]
+                chosen = np.flatnonzero(good)
             else:
                 score = best[s] + vocab.scores[p]
                 groups = np.flatnonzero(np.diff(e, prepend=-1))
                 top = np.maximum.reduceat(score, groups)
                 winners = np.flatnonzero(score == np.repeat(top, np.diff(np.append(groups, len(e)))))
-                winners = winners[np.unique(e[winners], return_index=True)[1]]
-                last[e[winners]], best[e[winners]] = p[winners], score[winners]
+                chosen = winners[np.unique(e[winners], return_index=True)[1]]
+                best[e[chosen]] = score[chosen]
+            last[e[chosen]] = p[chosen]
+            if counting:
+                self.counts[e[chosen]] = self.counts[s[chosen]] + tokens[lo:hi][chosen]
         return last
 
     def path(self, last: np.ndarray) -> np.ndarray:

@@ -83,6 +83,23 @@ def test_similar_documents(docs):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_near_copies_that_do_not_all_link(spark):
+    # Made-up copies of one text, each changed in places of its own: most link with the text, few with each other.
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    texts = {0: " ".join(base)}
+    for i in range(1, 150):
+        words = list(base)
+        for _ in range(rng.choice([1, 3, 5])):
+            words[rng.randrange(120)] = f"x{rng.randrange(10**6)}"
+        texts[i] = " ".join(words)
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(116)} for i, t in texts.items()}
+    links = [(a, b) for a, b in itertools.combinations(texts, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    got = _rows(ngram_join.similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)))
+    want = _components(texts, links)
+    assert {i: r.component_id for i, r in got.items()} == want and 1 < len(set(want.values())) < 100
+
+
 def test_mix(docs):
     got = _rows(mixing.mix(docs, F.array("source")))
     again = _rows(mixing.mix(docs.repartition(2), F.array("source")))
@@ -192,16 +209,23 @@ def test_short_runs_of_lines_go_whole(spark):
     texts = ["\n".join(line for k, run in enumerate(runs) for line in (f"own {doc} {k}", *run)) for doc in range(3)]
     own = ["\n".join(f"own {doc} {k}" for k in range(len(runs))) for doc in range(3)]
     # Blank lines between paragraphs stay, and so does a repeat that overlaps the first occurrence.
-    odd = ["one\n\n\ntwo", "three\n\n\nfour", "same\nsame\nsame", "twice\ntwice\ntwice\ntwice"]
+    odd = ["one\n\n\ntwo", "three\n\n\nfour", "same\nsame\nsame", "twice\ntwice\ntwice\ntwice", "Thanks!\n\nfirst", "Thanks!\n\nlast\n", "\n a\n\nb\n\n c", "\n a\n\nb\n\n d"]
     rows = spark.createDataFrame([*enumerate(texts + odd)], "doc_id long, text string").repartition(3)
     got = _rows(line_chunks.remove_repeated_chunks(rows))
-    assert [got[i].text for i in range(7)] == [texts[0], *own[1:], *odd[:3], "twice\ntwice"]
+    assert [got[i].text for i in range(11)] == [texts[0], *own[1:], *odd[:3], "twice\ntwice", *odd[4:7], "\n\n d"]
     assert got[1].n_removed == sum(map(len, runs))
 
 
 ODD_TEXTS = ["", " ", "a  b\n c ", "\n\n", "aaaaaaa banana", "日本語 😀 x\ty", "x\0y", "   lead   trail   ", "Ünïcödé — “quotes”", "x" * 3000, "the end. " * 500]
 
 
+def test_texts_that_merge_as_one_unit():
+    encoder, counter = piece_matching.Encoder(piece_matching.default_model()), token_counts.TokenCounter(piece_matching.default_model())
+    for text in (" " * 100_000, "  " + "abcde" * 20_000):
+        (ids,) = encoder([text])
+        assert piece_matching.decode(encoder.vocab, ids) == text and counter([text]) == [len(ids)]
+
+
 def test_encoding_equals_the_tokenizer(spark):
     import sentencepiece
 
@@ -232,7 +256,9 @@ def test_pipeline_keeps_rows_without_an_id_and_repeats_none(spark, tmp_path):
     rng = random.Random(7)
     texts = [" ".join(f"word{rng.randrange(1000)}" for _ in range(40 + i)) for i in range(20)]
     rows = [(None if i < 3 else i, t, "en", "s", len(t)) for i, t in enumerate(texts)]
-    spark.createDataFrame([*rows, rows[10], rows[10]], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    # Documents may have columns with the names of the stages' own.
+    odd_names = {name: F.lit("own") for name in ("pass", "passes", "row_key", "document", "kept")}
+    spark.createDataFrame([*rows, rows[10], rows[10]], DOCS).withColumns(odd_names).write.parquet(f"{tmp_path}/documents.parquet")
     got = Counter((r.doc_id, tuple(r.tokens)) for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
     assert Counter(i for i, _ in got) == Counter(r[0] for r in rows)
     assert set(got.values()) <= {1, 2}
