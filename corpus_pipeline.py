@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blockfold.llm import exact_dedup, language, mixing, ngram_join, piece_matching
 from blockfold.llm.tables import Stage, read_table
 
-KEY = "row_key"
+KEY = "corpus_row_key"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,8 +39,9 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: never, once or twice."""
     taken = mixing.mix(docs, F.array("source"), id_col=KEY).filter("passes > 0").select(F.col("doc_id").alias(KEY), "passes")
-    repeated = docs.join(taken.hint("merge"), KEY).withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes"))))
-    return repeated.select(docs.columns)
+    # Documents travel as one column, so that theirs may have any name.
+    whole = docs.select(KEY, F.struct("*").alias("document")).join(taken.hint("merge"), KEY)
+    return whole.select("document", F.explode(F.sequence(F.lit(1), F.col("passes")))).select("document.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
