@@ -13,9 +13,16 @@ Transports (option ``transport``):
 - ``files``: read the recorded response of a chunk from ``<folder>/<from>-<to>.jsonl`` or from the
   text files in ``<folder>/chunk=<from>-<to>/``; a chunk without either is an error, as its lines
   would be missing. Used offline.
+- ``history``: answer from Parquet files in ``folder`` with the columns ``block_number`` and ``line``, which
+  hold one document a line and serve any range. Used to replay a recorded history.
 
 Register once per session with ``register(spark)``, then
 ``spark.read.format("blockfold_indexer").options(start=..., end=...).load()``.
+
+As a stream, the source follows the service from option ``start`` up to its highest block, which ``http`` reads
+from option ``head_url`` (a JSON number, or an object with ``number``). The offset is the next height to request,
+so a restarted query goes on after the last finished batch, and a failed request fails its batch.
+``streaming.follow`` stores such a stream.
 """
 
 from __future__ import annotations
@@ -26,9 +33,11 @@ import os
 import urllib.request
 from collections.abc import Iterator
 
+import pyarrow.compute as pc
+import pyarrow.dataset as ds
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 from blockfold.operators.offsets import CHUNK_SIZE
@@ -99,27 +108,84 @@ def _fetch_files(folder: str, start: int, end: int) -> Iterator[str]:
                 yield raw.rstrip("\r\n")
 
 
-class IndexerReader(DataSourceReader):
+def _fetch_history(folder: str, start: int, end: int) -> Iterator[str]:
+    height = ds.field("block_number")
+    found = ds.dataset(folder, format="parquet").to_table(columns=["block_number", "line"], filter=(height >= start) & (height <= end))
+    yield from found.sort_by("block_number")["line"].to_pylist()
+
+
+class IndexerClient:
+    """Requests to the service as the options of a read describe them."""
+
     def __init__(self, options: dict[str, str]):
-        self.start = int(options["start"])
-        self.end = int(options["end"])
         self.chunk_size = int(options.get("chunk_size", CHUNK_SIZE))
         self.transport = options.get("transport", "http")
         self.url = options.get("url")
+        self.head_url = options.get("head_url")
         self.folder = options.get("folder")
         self.body = json.loads(options.get("body", json.dumps(DEFAULT_REQUEST)))
 
-    def partitions(self) -> list[InputPartition]:
-        return [ChunkPartition(s, e) for s, e in chunk_bounds(self.start, self.end, self.chunk_size)]
+    def chunks(self, start: int, end: int) -> list[InputPartition]:
+        return [ChunkPartition(s, e) for s, e in chunk_bounds(start, end, self.chunk_size)]
 
-    def read(self, partition: ChunkPartition):
+    def rows(self, partition: ChunkPartition) -> Iterator[tuple]:
         if self.transport == "files":
             lines = _fetch_files(self.folder, partition.start, partition.end)
+        elif self.transport == "history":
+            lines = _fetch_history(self.folder, partition.start, partition.end)
         else:
             lines = _fetch_http(self.url, partition.start, partition.end, self.body)
         for i, line in enumerate(lines):
             yield (partition.start, partition.end, dt.datetime.now(dt.timezone.utc), i, line)
 
+    def head(self) -> int | None:
+        """The highest block that the service holds."""
+        if self.transport == "history":
+            heights = ds.dataset(self.folder, format="parquet").scanner(columns=["block_number"]).to_batches()
+            return max((pc.max(batch["block_number"]).as_py() for batch in heights if batch.num_rows), default=None)
+        if self.transport == "http" and self.head_url:
+            with urllib.request.urlopen(self.head_url, timeout=HTTP_TIMEOUT_SECONDS) as response:
+                answer = json.load(response)
+            return int(answer["number"] if isinstance(answer, dict) else answer)
+        raise ValueError("following the indexer takes transport 'history', or 'http' with a head_url")
+
+
+class IndexerReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]):
+        self.client = IndexerClient(options)
+        self.start = int(options["start"])
+        self.end = int(options["end"])
+
+    def partitions(self) -> list[InputPartition]:
+        return self.client.chunks(self.start, self.end)
+
+    def read(self, partition: ChunkPartition):
+        return self.client.rows(partition)
+
+
+class IndexerStreamReader(DataSourceStreamReader):
+    """Offsets are ``{"next": height}``, the first height that is not requested yet."""
+
+    def __init__(self, options: dict[str, str]):
+        self.client = IndexerClient(options)
+        self.start = int(options["start"])
+        self.next = max(self.start, int(options.get("finished", self.start - 1)) + 1)
+
+    def initialOffset(self) -> dict:
+        return {"next": self.start}
+
+    def latestOffset(self) -> dict:
+        # A replica of the service may lag behind what was read before; heights are never read again for it.
+        head = self.client.head()
+        self.next = max(self.next, self.next if head is None else head + 1)
+        return {"next": self.next}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return self.client.chunks(start["next"], end["next"] - 1)
+
+    def read(self, partition: ChunkPartition):
+        return self.client.rows(partition)
+
 
 class IndexerDataSource(DataSource):
     @classmethod
@@ -132,6 +198,9 @@ class IndexerDataSource(DataSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         return IndexerReader(dict(self.options))
 
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return IndexerStreamReader(dict(self.options))
+
 
 def register(spark: SparkSession) -> None:
     spark.dataSource.register(IndexerDataSource)
