@@ -35,7 +35,8 @@ MAX_ROUNDS = 200
 Save = Callable[[DataFrame], DataFrame]
 
 
-def _saver(df: DataFrame) -> Save:
+def saver(df: DataFrame) -> Save:
+    """Writes each table it is given below a new folder of the shared one, and reads it back."""
     spark = df.sparkSession
     folder, count = run_dir(spark, "components"), iter(range(1_000_000))
 
@@ -91,7 +92,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     ``edges`` has columns ``src`` and ``dst``; direction, repeats and self-loops do not matter.
     """
-    save = _saver(edges)
+    save = saver(edges)
     e, signature = _signed(_canonical(edges), save)
     for _ in range(max_rounds):
         if not signature[0]:
