@@ -12,8 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockfold import schemas
-from blockfold.operators import balances, call_trees, clean, landing, marts, offsets, quality, repairs, tokens, transfers, users
-from blockfold.plans import etl_run
+from blockfold.operators import (
+    addresses,
+    balances,
+    call_trees,
+    clean,
+    completeness,
+    landing,
+    marts,
+    nfts,
+    offsets,
+    outcomes,
+    quality,
+    reconcile,
+    repairs,
+    rings,
+    tokens,
+    transfers,
+    users,
+)
+from blockfold.plans import corrections, etl_run
 from blockfold.plans import relational as rel
 from blockfold.plans import transfer_pipeline as tp
 from blockfold.session import ensure_utc, run_dir
@@ -469,3 +487,60 @@ def landing_repair_requests_job(spark: SparkSession, root: str) -> DataFrame:
     """Requests for all heights that are missing or have several headers."""
     raw = _raw(spark, root)
     return repairs.landing_repair_requests(raw.blocks, raw.transactions, raw.traces, raw.logs)
+
+
+def dim_addresses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Activity, partners and tokens of every address in a transfer."""
+    raw = _raw(spark, root)
+    native = transfers.internal_eth_transfers(clean.clean_traces(raw.traces))
+    return addresses.dim_addresses(native, transfers.decode_token_transfers(raw.logs), clean.blocks_one_per_height(clean.clean_blocks(raw.blocks)))
+
+
+def transaction_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each transaction, and how many calls, logs and token transfers it caused."""
+    raw = _raw(spark, root)
+    logs = landing.dedupe_landing_logs(landing.type_landing_logs(raw.logs))
+    return outcomes.transaction_outcomes(
+        clean.clean_transactions(raw.transactions), clean.clean_traces(raw.traces), logs, transfers.decode_token_transfers(raw.logs)
+    )
+
+
+def reconcile_token_transfers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Token transfers on which the transfer pipeline and the relational model disagree."""
+    raw = _raw(spark, root)
+    enriched = transfers.enrich_token_transfers(transfers.decode_token_transfers(raw.logs), raw.token_metadata)
+    return reconcile.reconcile_token_transfers(enriched, transfers.int_token_transfers(landing.assign_log_ids(raw.logs), raw.token_metadata))
+
+
+def incomplete_blocks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed blocks of which transactions, traces or logs never arrived."""
+    raw = _raw(spark, root)
+    return completeness.incomplete_blocks(
+        landing.conform_landing_blocks(raw.blocks),
+        clean.clean_transactions(raw.transactions),
+        landing.dedupe_landing_traces(landing.type_landing_traces(raw.traces)),
+        landing.dedupe_landing_logs(landing.type_landing_logs(raw.logs)),
+    )
+
+
+def nft_ownership_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land the logs, then list who held each non-fungible token from which block to which."""
+    store = rel.LandingStore(spark, f"{run_dir(spark, 'nft-ownership')}/landing")
+    store.table("logs").create().append(landing.assign_log_ids(_raw(spark, root).logs))
+    return nfts.nft_ownership(store.read("logs"))
+
+
+def circular_token_transfers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses among which a token can travel in a circle."""
+    return rings.circular_token_transfers(transfers.decode_token_transfers(_raw(spark, root).logs))
+
+
+def correct_landed_blocks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the landed blocks that the indexer sent again, and rebuild the published tables from the result."""
+    raw = _raw(spark, root)
+    base = run_dir(spark, "corrected")
+    store = rel.LandingStore(spark, f"{base}/landing").create()
+    rel.load_landing_from_raw(store, raw)
+    report = corrections.correct_landed_blocks(store, raw.documents)
+    rel.publish_all(store, raw.token_metadata, f"{base}/warehouse")
+    return report

@@ -265,6 +265,13 @@ def publish_counted(spark: SparkSession, df: DataFrame, path: str) -> int:
     return int(obs.get["n"])
 
 
+def publish_all(store: LandingStore, token_cache: DataFrame, warehouse: str) -> DataFrame:
+    """Rebuild the published tables below ``warehouse``; one row per table with its row count."""
+    built = build_published(store, token_cache).items()
+    counts = [(name, publish_counted(store.spark, df, f"{warehouse}/{name}")) for name, df in built]
+    return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 def refresh_cache(spark: SparkSession, store: LandingStore, cache_path: str, calls: DataFrame) -> int:
     """Add decoded rows of unseen tokens (discovered in the landing logs) to the cache table.
 
@@ -291,11 +298,7 @@ def run_relational(
     """
     ingest_lines(store, lines)
     refresh_cache(spark, store, cache_path, calls)
-    cache = spark.read.schema(schemas.TOKEN_METADATA).parquet(cache_path)
-    counts = []
-    for name, df in build_published(store, cache).items():
-        counts.append((name, publish_counted(spark, df, f"{warehouse}/{name}")))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return publish_all(store, spark.read.schema(schemas.TOKEN_METADATA).parquet(cache_path), warehouse)
 
 
 def replace_range_from_lines(

@@ -135,11 +135,13 @@ class BucketedTable:
         return count
 
     def update_buckets(self, buckets: list[int], change: Callable[[DataFrame], DataFrame], staging_root: str) -> None:
-        """Rewrite the rows of whole buckets by ``change``, which keeps each row in its bucket."""
+        """Rewrite the rows of whole buckets by ``change``, whose rows must belong to these buckets."""
         if buckets:
             staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
             self._clustered(change(self.read_buckets(buckets))).write.partitionBy(BUCKET_COL).parquet(staging)
-            self._swap(self.spark.read.schema(self.stored_schema).parquet(staging), buckets, [])
+            staged = self.spark.read.schema(self.stored_schema).parquet(staging)
+            filled = {r[0] for r in staged.select(BUCKET_COL).distinct().collect()}
+            self._swap(staged, buckets, [b for b in buckets if b not in filled])
 
     def replace_blocks(self, rows: DataFrame, blocks: DataFrame, staging_root: str) -> None:
         """Make the rows of the block numbers in ``blocks`` (column ``block_number``) exactly ``rows``.

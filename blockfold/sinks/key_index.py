@@ -81,6 +81,10 @@ class KeyIndex:
         made.write.mode("append").parquet(f"{self.path}/complete")
         return folder
 
+    def record(self, rows: DataFrame) -> None:
+        """Add the keys of rows that are about to be stored without a look at the stored keys."""
+        self._add(self._entries(rows).select("key_hash", BUCKET_COL, "part"), self._current())
+
     def matches(self, batch: DataFrame, folder: str | None = None) -> DataFrame:
         """Entries of the index whose key hash occurs in the batch; only the parts it touches are read."""
         entries = self._entries(batch)
