@@ -110,11 +110,19 @@ def flatten_blocks(docs: DataFrame) -> DataFrame:
     )
 
 
+def _exploded(docs: DataFrame, items: Column, name: str) -> DataFrame:
+    """Each item of a document's array ``items`` as column ``name``, with its ``block_number``.
+
+    Both are taken out of the document first. Otherwise every row would carry its whole document along,
+    and documents with many items would fill memory and disk with copies of themselves.
+    """
+    parts = docs.select(F.col("doc.header.number").alias("block_number"), items.alias("items"))
+    return parts.select("block_number", F.explode("items").alias(name))
+
+
 def flatten_transactions(docs: DataFrame) -> DataFrame:
     """One row per transaction; hex quantities become exact base-10 text (missing gives '0')."""
-    tx = docs.select(
-        F.col("doc.header.number").alias("block_number"), F.explode("doc.transactions").alias("t")
-    )
+    tx = _exploded(docs, F.col("doc.transactions"), "t")
     return tx.select(
         F.col("t.hash").alias("hash"),
         "block_number",
@@ -135,15 +143,11 @@ def _hash_of_index(index: Column) -> Column:
 
 def flatten_traces(docs: DataFrame) -> DataFrame:
     """One row per trace with its transaction hash resolved inside the document."""
-    resolved = docs.select(
-        F.col("doc.header.number").alias("block_number"),
-        F.explode(
-            F.transform(
-                "doc.traces",
-                lambda tr: F.struct(tr.alias("tr"), _hash_of_index(tr["transactionIndex"]).alias("tx_hash")),
-            )
-        ).alias("x"),
+    items = F.transform(
+        "doc.traces",
+        lambda tr: F.struct(tr.alias("tr"), _hash_of_index(tr["transactionIndex"]).alias("tx_hash")),
     )
+    resolved = _exploded(docs, items, "x")
     return resolved.select(
         F.col("x.tx_hash").alias("transaction_hash"),
         "block_number",
@@ -158,15 +162,11 @@ def flatten_traces(docs: DataFrame) -> DataFrame:
 
 def flatten_logs(docs: DataFrame) -> DataFrame:
     """One row per log with its transaction hash resolved and topics written as JSON text."""
-    resolved = docs.select(
-        F.col("doc.header.number").alias("block_number"),
-        F.explode(
-            F.transform(
-                "doc.logs",
-                lambda lg: F.struct(lg.alias("lg"), _hash_of_index(lg["transactionIndex"]).alias("tx_hash")),
-            )
-        ).alias("x"),
+    items = F.transform(
+        "doc.logs",
+        lambda lg: F.struct(lg.alias("lg"), _hash_of_index(lg["transactionIndex"]).alias("tx_hash")),
     )
+    resolved = _exploded(docs, items, "x")
     return resolved.select(
         F.col("x.tx_hash").alias("transaction_hash"),
         "block_number",

@@ -2,11 +2,13 @@
 
 import contextlib
 import io
+import re
 import tempfile
 
 from blockfold import schemas
 from blockfold.operators import clean, landing, marts, tokens, transfers
 from blockfold.sinks.bucketed import BucketedTable
+from blockfold.sources import documents
 from blockfold.sources.tables import RawTables
 
 
@@ -62,3 +64,15 @@ def test_daily_network_mart_has_no_expand(spark, data_dir):
     raw = RawTables(spark, f"{data_dir}/sf0.01")
     p = plan(marts.elt_daily_network_activity(landing.conform_landing_blocks(raw.blocks), clean.clean_transactions(raw.transactions)))
     assert "Expand" not in p
+
+
+def test_flattened_rows_do_not_carry_their_document(spark, data_dir):
+    docs = documents.documents(RawTables(spark, f"{data_dir}/sf0.01").documents)
+    for df in (
+        clean.clean_transactions(documents.flatten_transactions(docs)),
+        documents.flatten_traces(docs).filter("transaction_hash IS NOT NULL"),
+        documents.flatten_logs(docs).filter("transaction_hash IS NOT NULL"),
+    ):
+        p = plan(df)
+        assert re.search(r"explode\(.*\), \[block_number#", p)
+        assert not re.search(r"explode\(.*\), \[doc#", p)
