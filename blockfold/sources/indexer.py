@@ -60,6 +60,7 @@ DEFAULT_REQUEST = {
     "fields": {part: dict.fromkeys(names, True) for part, names in FIELDS.items()},
 }
 HTTP_TIMEOUT_SECONDS = 30
+HISTORY_BATCH_LINES = 64
 
 
 class ChunkPartition(InputPartition):
@@ -110,8 +111,17 @@ def _fetch_files(folder: str, start: int, end: int) -> Iterator[str]:
 
 def _fetch_history(folder: str, start: int, end: int) -> Iterator[str]:
     height = ds.field("block_number")
-    found = ds.dataset(folder, format="parquet").to_table(columns=["block_number", "line"], filter=(height >= start) & (height <= end))
-    yield from found.sort_by("block_number")["line"].to_pylist()
+    # Lines are long, so they are decoded a few at a time: only those of the range are ever held together.
+    streamed = ds.ParquetFileFormat(use_buffered_stream=True, pre_buffer=False)
+    found = ds.dataset(folder, format=streamed).scanner(
+        columns=["block_number", "line"],
+        filter=(height >= start) & (height <= end),
+        batch_size=HISTORY_BATCH_LINES,
+        batch_readahead=1,
+        fragment_readahead=1,
+        use_threads=False,
+    )
+    yield from found.to_table().sort_by("block_number")["line"].to_pylist()
 
 
 class IndexerClient:

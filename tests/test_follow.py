@@ -2,11 +2,13 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from blockfold import schemas
-from blockfold.sources import documents
+from blockfold.sources import documents, indexer
 from blockfold.streaming.follow import IndexerFollower, resume_height
 
 
@@ -50,3 +52,19 @@ def test_resume_height(spark):
     rows = [("a", 7, None), ("a", 5, None), ("b", 9, None)]
     offsets = spark.createDataFrame(rows, schemas.INGEST_OFFSETS)
     assert [resume_height(offsets, name) for name in "abc"] == [8, 10, 19_000_001]
+
+
+def test_reading_a_few_blocks_does_not_hold_the_whole_history(tmp_path):
+    # Made-up lines of 100,000 characters, all in one row group.
+    lines = pa.array([f"{n:06d}" * 16_667 for n in range(2000)])
+    pq.write_table(pa.table({"block_number": range(2000), "line": lines}), tmp_path / "history.parquet", use_dictionary=False, write_batch_size=16)
+    size, before = lines.nbytes, pa.default_memory_pool()
+    del lines
+    pool = pa.proxy_memory_pool(before)
+    pa.set_memory_pool(pool)
+    try:
+        found = list(indexer._fetch_history(str(tmp_path), 1000, 1004))
+    finally:
+        pa.set_memory_pool(before)
+    assert [line[:6] for line in found] == [f"{n:06d}" for n in range(1000, 1005)]
+    assert pool.max_memory() < size / 2
