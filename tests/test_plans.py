@@ -35,6 +35,16 @@ def test_replace_range_keeps_neighbours_and_empties(spark):
     assert sorted(r.number for r in t.read(0, 100).collect()) == []
 
 
+def test_replacing_an_empty_range_writes_the_rows_once(spark):
+    t = BucketedTable(spark, _tmp() + "/t", schemas.RAW_BLOCKS, block_col="number", bucket_size=10).create()
+    t.append(spark.createDataFrame([(1, 1, "h1", None, None)], schemas.RAW_BLOCKS))
+    batch = spark.createDataFrame([(n, 0, f"h{n}", None, None) for n in (9, 13, 25)], schemas.RAW_BLOCKS)
+    staging = _tmp()
+    assert t.replace_range(batch, 10, 29, staging) == 2
+    assert os.listdir(staging) == []
+    assert sorted(r.number for r in t.read().collect()) == [1, 13, 25]
+
+
 def test_bucketed_range_read_prunes_partitions(spark):
     t = BucketedTable(spark, _tmp() + "/t", schemas.RAW_BLOCKS, block_col="number", bucket_size=10).create()
     t.append(spark.createDataFrame([(n, n, "h", None, None) for n in range(0, 50)], schemas.RAW_BLOCKS))
