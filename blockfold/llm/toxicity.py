@@ -4,11 +4,13 @@ Words are hashed to rows of one embedding table, once whole and once by their fi
 of one stem share what was learned. Filters over one, two and three words in a row slide over the
 text, each keeps its highest value (max pooling), and a logistic layer turns these into a
 probability. The first embedding column starts as the log odds of the row among toxic and other
-texts; everything is then trained by stochastic gradient descent in numpy on a bounded sample.
+texts; everything is then trained by stochastic gradient descent on all labelled documents.
 
-Rows kept out of the training fit a logistic scale, weighted to the true share of toxic documents,
-and one threshold for each language. Thresholds only add the column ``flagged``: the score itself
-depends on nothing but the text.
+The documents are dealt to learners. In each round every learner goes through its own documents from the
+same model, and Spark averages what they changed. Only the model, whose size is fixed, reaches the driver.
+
+A fifth of the labelled documents is kept out of the training. They fit a logistic scale and one threshold for
+each language. Thresholds only add the column ``flagged``: the score itself depends on nothing but the text.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockfold.llm.learning import HELD_OUT, fold, labelled_sample
-from blockfold.llm.tables import read_table
+from blockfold.llm.learning import HELD_OUT, fold
+from blockfold.llm.tables import Stage, read_table
 from blockfold.llm.words import WordHasher
 
 BITS = 18
@@ -30,9 +32,13 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 4
 STEM = 5
-#: The classifier is fitted on about this many documents of each label, of up to so many characters.
-ROWS_PER_LABEL = 2500
-MAX_SAMPLE_CHARS = 16_000
+EPOCHS = 4
+RATE = 0.05
+#: There is a learner for each so many labelled documents, up to a limit.
+ROWS_PER_LEARNER = 5000
+MAX_LEARNERS = 256
+#: For the scale and the thresholds, logits are counted in steps of this width.
+LOGIT_STEP = 0.02
 CUT = 0.3
 PART = 200_000
 # Letters and digits in lower case, bytes of longer characters as they are, all else as spaces.
@@ -102,49 +108,51 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def _log_odds(docs: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    seen = np.zeros((2, 1 << BITS))
-    for rows, y in zip(docs, toxic, strict=True):
-        seen[int(y), np.unique(rows)] += 1
-    n = np.bincount(toxic.astype(int), minlength=2) + 1
-    return np.log((seen[1] + 0.5) / n[1]) - np.log((seen[0] + 0.5) / n[0])
+def _new_model(seen: np.ndarray, n: np.ndarray, seed: int = 11) -> ToxicityModel:
+    """The model before training: ``seen`` counts the documents with each row by label, ``n`` all documents by label."""
+    rng = np.random.default_rng(seed)
+    embeddings = rng.normal(0, 0.02, (1 << BITS, DIMENSIONS)).astype(np.float32)
+    embeddings[:, 0] = 0.25 * (np.log((seen[1] + 0.5) / (n[1] + 1)) - np.log((seen[0] + 0.5) / (n[0] + 1)))
+    filters = [rng.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
+    for f in filters:
+        f[:, 0, 0] = 1 / len(f)
+    return ToxicityModel(embeddings, filters, np.full(len(WIDTHS) * FILTERS, 0.3), -1.0)
+
+
+def _calibrate(model: ToxicityModel, logits: np.ndarray, y: np.ndarray, weight: np.ndarray, languages: np.ndarray) -> None:
+    """Fit the scale and thresholds; each logit stands for ``weight`` documents with label ``y``."""
+    if len(set(y.tolist())) < 2:
+        return
+    model.scale = _fitted_scale(logits, y, weight)
+    scores = _sigmoid(model.scale[0] * logits + model.scale[1])
+    for language in {x for x in languages.tolist() if x}:
+        of = languages == language
+        if weight[of].sum() >= 50 and len(set(y[of].tolist())) == 2:
+            grid = np.linspace(0.05, 0.95, 19)
+            model.thresholds[language] = float(max(grid, key=lambda t: (_f1(scores[of] >= t, y[of], weight[of]), -abs(t - CUT))))
 
 
-def train(
-    texts: Sequence[str], toxic: Sequence[int], languages: Sequence[str | None], share: float = 0.5, epochs: int = 4, rate: float = 0.05, seed: int = 11
-) -> ToxicityModel | None:
-    """Fit on four fifths of the rows, calibrate on the rest. ``share`` is the true share of toxic documents.
+def train(texts: Sequence[str], toxic: Sequence[int], languages: Sequence[str | None], epochs: int = EPOCHS, rate: float = RATE, seed: int = 11) -> ToxicityModel | None:
+    """Fit on a few texts in memory, as one learner: on four fifths of them, with the rest for the scale (see ``fit``).
 
     There is no model without rows of both kinds.
     """
     y = np.array(toxic, np.float64)
     if len(set(y.tolist())) < 2:
         return None
-    rng = np.random.default_rng(seed)
     rows, counts = _rows(word_hasher(), texts)
     docs = np.split(rows, np.cumsum(counts)[:-1])
     held = np.arange(len(texts)) % 5 == 4
-    embeddings = rng.normal(0, 0.02, (1 << BITS, DIMENSIONS)).astype(np.float32)
-    embeddings[:, 0] = 0.25 * _log_odds([d for d, h in zip(docs, held, strict=True) if not h], y[~held])
-    filters = [rng.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
-    for f in filters:
-        f[:, 0, 0] = 1 / len(f)
-    model = ToxicityModel(embeddings, filters, np.full(len(WIDTHS) * FILTERS, 0.3), -1.0)
+    seen = np.zeros((2, 1 << BITS))
+    for i in np.flatnonzero(~held):
+        seen[int(y[i]), np.unique(docs[i])] += 1
+    model = _new_model(seen, np.bincount(y[~held].astype(int), minlength=2), seed)
+    rng = np.random.default_rng(seed)
     for epoch in range(epochs):
-        step = rate * (1 - epoch / epochs)
         for i in rng.permutation(np.flatnonzero(~held & (counts > 0))):
-            _step(model, docs[i], y[i], step)
+            _step(model, docs[i], y[i], rate * (1 - epoch / epochs))
     logits = model.pooled(rows, counts) @ model.weights + model.bias
-    own = np.flatnonzero(held)
-    if len(set(y[own].tolist())) == 2:
-        weight = np.where(y[own] == 1, share / max(y[own].mean(), 1e-9), (1 - share) / max(1 - y[own].mean(), 1e-9))
-        model.scale = _fitted_scale(logits[own], y[own], weight)
-        scores = _sigmoid(model.scale[0] * logits + model.scale[1])
-        for language in {x for x in languages if x}:
-            of = np.array([i for i in own if languages[i] == language], int)
-            if len(of) >= 50 and len(set(y[of].tolist())) == 2:
-                grid = np.linspace(0.05, 0.95, 19)
-                model.thresholds[language] = float(max(grid, key=lambda t: (_f1(scores[of] >= t, y[of]), -abs(t - CUT))))
+    _calibrate(model, logits[held], y[held], np.ones(int(held.sum())), np.array(languages, object)[held])
     return model
 
 
@@ -181,21 +189,118 @@ def _fitted_scale(logits: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tupl
     return float(max(fit[0], 0.01)), float(fit[1])
 
 
-def _f1(said: np.ndarray, y: np.ndarray) -> float:
-    right = float((said & (y == 1)).sum())
-    return 2 * right / max(1.0, said.sum() + (y == 1).sum())
+def _f1(said: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float:
+    right = float(weight[said & (y == 1)].sum())
+    return 2 * right / max(1.0, weight[said].sum() + weight[y == 1].sum())
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Labelled texts with their words as rows of the embedding table."""
+    hasher = word_hasher()
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            rows, counts = _rows(hasher, part["text"].to_pylist())
+            words = pa.array([x.tobytes() for x in np.split(rows, np.cumsum(counts)[:-1])], pa.binary())
+            yield pa.record_batch({"draw": part["draw"], "lang": part["lang"], "label": part["label"], "words": words})
+
+
+def _words(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, 2) for x in batch["words"]]
+
+
+def _seen_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the task's documents hold each row, by label."""
+    seen = np.zeros((2, 1 << BITS), np.int64)
+    for batch in batches:
+        for words, y in zip(_words(batch), batch["label"].to_pylist(), strict=True):
+            seen[y, np.unique(words)] += 1
+    at = np.flatnonzero(seen.any(axis=0))
+    yield pa.record_batch({"at": pa.array(at), "clean": pa.array(seen[0, at]), "toxic": pa.array(seen[1, at])})
+
+
+VALUES = [f"v{i}" for i in range(DIMENSIONS)]
+
+
+def _dense(model: ToxicityModel) -> np.ndarray:
+    """Filters, weights and bias in one table as wide as the embeddings."""
+    flat = np.concatenate([*(f.ravel() for f in model.filters), model.weights, [model.bias]])
+    return np.pad(flat, (0, -len(flat) % DIMENSIONS)).reshape(-1, DIMENSIONS)
+
+
+def _with_changes(model: ToxicityModel, at: np.ndarray, change: np.ndarray) -> ToxicityModel:
+    """The model with changes added to rows of the embeddings and, behind them, of ``_dense``."""
+    table = np.concatenate([model.embeddings, _dense(model)])
+    table[at] += change
+    flat, filters = table[1 << BITS :].ravel(), []
+    for f in model.filters:
+        filters.append(flat[: f.size].reshape(f.shape).astype(np.float32))
+        flat = flat[f.size :]
+    n = len(model.weights)
+    return ToxicityModel(table[: 1 << BITS].astype(np.float32), filters, flat[:n].copy(), float(flat[n]))
+
+
+def _learner(model: ToxicityModel, step: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Train a copy of the model on the task's documents; gives the rows that changed, and by how much."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, met = _with_changes(model, np.zeros(0, np.int64), np.zeros((0, DIMENSIONS))), False
+        for batch in batches:
+            for words, y in zip(_words(batch), batch["label"].to_pylist(), strict=True):
+                if len(words):
+                    _step(own, words, y, step)
+                    met = True
+        if met:
+            change = np.concatenate([own.embeddings - model.embeddings, _dense(own) - _dense(model)])
+            at = np.flatnonzero(change.any(axis=1))
+            yield pa.record_batch({"at": pa.array(at), **{v: pa.array(change[at, i].astype(np.float64)) for i, v in enumerate(VALUES)}})
+
+    return run
+
+
+def _logits(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = _words(batch)
+            rows, counts = np.concatenate([np.zeros((0, 2), np.int32), *words]), np.array([len(x) for x in words], np.int64)
+            logits = np.clip(model.pooled(rows, counts) @ model.weights + model.bias, -40, 40)
+            yield pa.record_batch({"lang": batch["lang"], "label": batch["label"], "place": pa.array(np.rint(logits / LOGIT_STEP).astype(np.int64))})
+
+    return run
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """Train on a bounded sample of the documents that ``labels`` (doc_id, toxic) marks and that are not held out."""
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").alias("label")).filter("label in (0, 1)")
-    sample = labelled_sample(docs, known, ROWS_PER_LABEL, MAX_SAMPLE_CHARS)
-    share = known.filter(fold() != HELD_OUT).agg(F.avg("label")).collect()[0][0] or 0.5
-    languages = {}
-    if "lang" in docs.columns and sample:
-        ids = docs.sparkSession.createDataFrame([(r["doc_id"],) for r in sample], "doc_id long")
-        languages = {r["doc_id"]: r["lang"] for r in docs.select("doc_id", "lang").join(F.broadcast(ids), "doc_id").collect()}
-    return train([r["text"] for r in sample], [r["label"] for r in sample], [languages.get(r["doc_id"]) for r in sample], share)
+    """Train on all documents that ``labels`` (doc_id, toxic) marks and that are not held out.
+
+    There is no model without documents of both kinds.
+    """
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("label")).filter("label in (0, 1)").filter(fold() != HELD_OUT)
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lang.alias("lang")).join(known, "doc_id")
+    drawn = texts.select(F.xxhash64(F.lit(5), "doc_id").alias("draw"), "text", "lang", "label")
+    rows = Stage(docs.sparkSession, "toxicity").save(drawn.mapInArrow(_hashed, "draw long, lang string, label int, words binary"))
+    held = F.pmod("draw", F.lit(5)) == 4
+    learned = rows.filter(~held)
+    n = np.zeros(2, np.int64)
+    for r in learned.groupBy("label").count().collect():
+        n[r["label"]] = r["count"]
+    if not n.all():
+        return None
+    counted = learned.mapInArrow(_seen_by_label, "at long, clean long, toxic long").groupBy("at").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
+    seen = np.zeros((2, 1 << BITS))
+    seen[:, counted["at"]] = counted["clean"], counted["toxic"]
+    model = _new_model(seen, n)
+    learners = int(min(MAX_LEARNERS, -(-n.sum() // ROWS_PER_LEARNER)))
+    for epoch in range(EPOCHS):
+        # Learners and their order of documents follow from the ids, so that the model is the same each time.
+        dealt = learned.repartition(learners, "draw").sortWithinPartitions(F.xxhash64(F.lit(epoch), "draw"))
+        changes = dealt.mapInArrow(_learner(model, RATE * (1 - epoch / EPOCHS)), ", ".join(["at long", *(f"{v} double" for v in VALUES)]))
+        # A row moves by the mean over the learners that met it.
+        mean = changes.groupBy("at").agg(*(F.avg(v).alias(v) for v in VALUES)).toPandas()
+        model = _with_changes(model, mean["at"].to_numpy(), mean[VALUES].to_numpy())
+    places = rows.filter(held).mapInArrow(_logits(model), "lang string, label int, place long").groupBy("lang", "label", "place").count().toPandas()
+    _calibrate(model, places["place"].to_numpy() * LOGIT_STEP, places["label"].to_numpy(float), places["count"].to_numpy(float), places["lang"].to_numpy(object))
+    return model
 
 
 def _scorer(model: ToxicityModel | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
