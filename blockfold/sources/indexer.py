@@ -111,7 +111,7 @@ def _fetch_files(folder: str, start: int, end: int) -> Iterator[str]:
 
 def _fetch_history(folder: str, start: int, end: int) -> Iterator[str]:
     height = ds.field("block_number")
-    # Lines are long, so they are decoded a few at a time: only those of the range are ever held together.
+    # Lines are long, so files are read one after another and in small batches, not side by side.
     streamed = ds.ParquetFileFormat(use_buffered_stream=True, pre_buffer=False)
     found = ds.dataset(folder, format=streamed).scanner(
         columns=["block_number", "line"],

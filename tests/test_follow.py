@@ -55,11 +55,13 @@ def test_resume_height(spark):
 
 
 def test_reading_a_few_blocks_does_not_hold_the_whole_history(tmp_path):
-    # Made-up lines of 100,000 characters, all in one row group.
-    lines = pa.array([f"{n:06d}" * 16_667 for n in range(2000)])
-    pq.write_table(pa.table({"block_number": range(2000), "line": lines}), tmp_path / "history.parquet", use_dictionary=False, write_batch_size=16)
-    size, before = lines.nbytes, pa.default_memory_pool()
-    del lines
+    # Made-up lines of 100,000 characters in eight files, each with heights from the whole history.
+    before = pa.default_memory_pool()
+    for k in range(8):
+        heights = range(k, 2000, 8)
+        lines = pa.array([f"{n:06d}" * 16_667 for n in heights])
+        pq.write_table(pa.table({"block_number": heights, "line": lines}), tmp_path / f"{k}.parquet", use_dictionary=False)
+    size = 8 * lines.nbytes
     pool = pa.proxy_memory_pool(before)
     pa.set_memory_pool(pool)
     try:
