@@ -278,7 +278,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lang.alias("lang")).join(known, "doc_id")
     drawn = texts.select(F.xxhash64(F.lit(5), "doc_id").alias("draw"), "text", "lang", "label")
-    rows = Stage(docs.sparkSession, "toxicity").save(drawn.mapInArrow(_hashed, "draw long, lang string, label int, words binary"))
+    stage = Stage(docs.sparkSession, "toxicity")
+    rows = stage.save(drawn.mapInArrow(_hashed, "draw long, lang string, label int, words binary"))
     held = F.pmod("draw", F.lit(5)) == 4
     learned = rows.filter(~held)
     n = np.zeros(2, np.int64)
@@ -286,7 +287,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
         n[r["label"]] = r["count"]
     if not n.all():
         return None
-    counted = learned.mapInArrow(_seen_by_label, "at long, clean long, toxic long").groupBy("at").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
+    counts = learned.mapInArrow(_seen_by_label, "at long, clean long, toxic long").groupBy("at").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counted = stage.save(counts).toPandas()
     seen = np.zeros((2, 1 << BITS))
     seen[:, counted["at"]] = counted["clean"], counted["toxic"]
     model = _new_model(seen, n)
@@ -295,8 +297,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
         # Learners and their order of documents follow from the ids, so that the model is the same each time.
         dealt = learned.repartition(learners, "draw").sortWithinPartitions(F.xxhash64(F.lit(epoch), "draw"))
         changes = dealt.mapInArrow(_learner(model, RATE * (1 - epoch / EPOCHS)), ", ".join(["at long", *(f"{v} double" for v in VALUES)]))
-        # A row moves by the mean over the learners that met it.
-        mean = changes.groupBy("at").agg(*(F.avg(v).alias(v) for v in VALUES)).toPandas()
+        # A row moves by the mean over the learners that met it. Saving it first frees the round's shuffle files.
+        mean = stage.save(changes.groupBy("at").agg(*(F.avg(v).alias(v) for v in VALUES))).toPandas()
         model = _with_changes(model, mean["at"].to_numpy(), mean[VALUES].to_numpy())
     places = rows.filter(held).mapInArrow(_logits(model), "lang string, label int, place long").groupBy("lang", "label", "place").count().toPandas()
     _calibrate(model, places["place"].to_numpy() * LOGIT_STEP, places["label"].to_numpy(float), places["count"].to_numpy(float), places["lang"].to_numpy(object))
