@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from blockfold.llm.learning import HELD_OUT, fold
 from blockfold.llm.tables import Stage, read_table
 from blockfold.llm.words import WordHasher
+from blockfold.operators.joins import may_match
 
 BITS = 18
 DIMENSIONS = 8
@@ -269,15 +270,21 @@ def _logits(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return run
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents to learn from: doc_id, text, lang, label."""
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("label")).filter("label in (0, 1)").filter(fold() != HELD_OUT)
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lang.alias("lang"))
+    # Texts without a label go first, so that the join needn't move them.
+    return may_match(texts, known, ["doc_id"]).join(known, "doc_id")
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Train on all documents that ``labels`` (doc_id, toxic) marks and that are not held out.
 
     There is no model without documents of both kinds.
     """
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("label")).filter("label in (0, 1)").filter(fold() != HELD_OUT)
-    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lang.alias("lang")).join(known, "doc_id")
-    drawn = texts.select(F.xxhash64(F.lit(5), "doc_id").alias("draw"), "text", "lang", "label")
+    drawn = labelled_texts(docs, labels).select(F.xxhash64(F.lit(5), "doc_id").alias("draw"), "text", "lang", "label")
     stage = Stage(docs.sparkSession, "toxicity")
     rows = stage.save(drawn.mapInArrow(_hashed, "draw long, lang string, label int, words binary"))
     held = F.pmod("draw", F.lit(5)) == 4
