@@ -31,7 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from blockfold import schemas
 from blockfold.functions.chain import utc_day
 from blockfold.operators import clean, landing, marts, transfers
-from blockfold.operators.joins import bounded_broadcast
+from blockfold.operators.joins import bounded_broadcast, may_match, with_key_among
 from blockfold.sinks.bucketed import DEFAULT_BUCKET_SIZE, BucketedTable, replace_partitions
 
 DAY_KEY = "day_key"
@@ -43,13 +43,13 @@ SOURCE_SCHEMAS = {
     "transactions": schemas.RAW_TRANSACTIONS,
 }
 
-# Distinct keys of a micro-batch broadcast to filter stored rows (about 100 bytes each).
-MAX_BROADCAST_BATCH_KEYS = 2_000_000
+# Block numbers broadcast to filter stored rows (8 bytes each).
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 
-def _small(keys: DataFrame) -> DataFrame:
-    """Broadcast a micro-batch's keys when a bounded count shows they are few."""
-    return bounded_broadcast(keys, MAX_BROADCAST_BATCH_KEYS)
+def _small(blocks: DataFrame) -> DataFrame:
+    """Broadcast block numbers when a bounded count shows they are few."""
+    return bounded_broadcast(blocks, MAX_BROADCAST_BLOCKS)
 
 
 def _day_key(ts: F.Column) -> F.Column:
@@ -145,10 +145,11 @@ class ChainMartStream:
     def _facts_for_blocks(self, affected: DataFrame) -> DataFrame:
         logs = self.state("logs").read()
         in_blocks = logs.join(_small(affected), "block_number", "left_semi")
-        keys = in_blocks.filter(F.col("transaction_hash").isNotNull()).select("transaction_hash", "log_index").distinct()
-        candidates = logs.join(_small(keys), ["transaction_hash", "log_index"], "left_semi").unionByName(
-            in_blocks.filter(F.col("transaction_hash").isNull())
-        )
+        # A key's surviving row depends on its rows in all blocks. Rows of other keys may come along: they can only
+        # lie in other blocks, which are left out below.
+        hashed = F.col("transaction_hash").isNotNull()
+        rivals = may_match(logs.filter(hashed), in_blocks.filter(hashed), ["transaction_hash", "log_index"])
+        candidates = rivals.unionByName(in_blocks.filter(~hashed))
         landed = landing.assign_log_ids(candidates).join(affected, "block_number", "left_semi")
         blocks = self._conformed_blocks(affected) if "blocks" in self.sources else self.spark.createDataFrame([], schemas.LANDING_BLOCKS)
         return marts.elt_token_transfers(transfers.int_token_transfers(landed, self.token_cache), blocks)
@@ -182,9 +183,10 @@ class ChainMartStream:
 
     def _clean_transactions_for_blocks(self, numbers: DataFrame) -> DataFrame:
         tx = self.state("transactions").read()
-        in_blocks = tx.join(numbers, "block_number", "left_semi")
-        hashes = in_blocks.filter(F.col("hash").isNotNull()).select("hash").distinct()
-        winners = clean.clean_transactions(tx.join(hashes, "hash", "left_semi"))
+        numbers = _small(numbers)
+        hashes = tx.join(numbers, "block_number", "left_semi").select("hash").filter(F.col("hash").isNotNull())
+        # Rows of other hashes that come along lie in other blocks.
+        winners = clean.clean_transactions(may_match(tx, hashes, ["hash"]))
         return winners.join(numbers, "block_number", "left_semi")
 
     def _refresh_network_mart(self, day_keys: list[str]) -> None:
@@ -221,7 +223,7 @@ class ChainMartStream:
             logs = new["logs"]
             stored = self.state("logs").read()
             keys = logs.filter(F.col("transaction_hash").isNotNull()).select("transaction_hash", "log_index")
-            sharing = stored.join(_small(keys.distinct()), ["transaction_hash", "log_index"], "left_semi").select("block_number")
+            sharing = with_key_among(stored, keys, ["transaction_hash", "log_index"]).select("block_number")
             affected_parts += [logs.select("block_number"), sharing]
         if "blocks" in new:
             affected_parts.append(new["blocks"].select(F.col("number").alias("block_number")))
@@ -229,8 +231,8 @@ class ChainMartStream:
         if "transactions" in new:
             tx = new["transactions"]
             stored_tx = self.state("transactions").read()
-            tx_keys = tx.select("hash").filter(F.col("hash").isNotNull()).distinct()
-            sharing_tx = stored_tx.join(_small(tx_keys), "hash", "left_semi").select("block_number")
+            tx_keys = tx.select("hash").filter(F.col("hash").isNotNull())
+            sharing_tx = with_key_among(stored_tx, tx_keys, ["hash"]).select("block_number")
             tx_blocks = tx.select("block_number").unionByName(sharing_tx)
 
         scratch = f"{self.root}/_scratch"

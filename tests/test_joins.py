@@ -23,7 +23,8 @@ def test_rows_with_a_key_among_many_keys(spark):
 def test_keys_are_not_broadcast(spark):
     rows = spark.createDataFrame([("a", 1)], "k string, n long")
     plan = with_key_among(rows, rows.select("k"), ["k"])._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"SortMergeJoin \[k#\d+\], \[k#\d+\], LeftSemi", plan)
+    assert re.search(r"SortMergeJoin \[k#\d+\], \[k#\d+\], Inner", plan)
+    assert plan.index("SortMergeJoin") < plan.index("getbit")  # most rows are gone before the join
     assert all("bigint" in line for line in re.findall(r"BroadcastExchange HashedRelation.*", plan))
 
 
