@@ -15,10 +15,11 @@ many documents share hardly ever joins them.
 4. In lists that still hold several components, compare the most central set with the sets of other
    components, again and again until no components join any more.
 5. In lists that hold several components even then, pair the sets outside the largest component with all
-   sets of other components. All n-grams that two prefixes share meet here, so their number and last
-   places bound the whole intersection; what passes is filtered and verified as before. Pairs within
-   one component can't change any component, so a large group of near copies costs a few pairs for
-   each copy and not all its pairs.
+   sets of other components. Short lists are joined: the n-grams that two prefixes share there, their last
+   places and the number of each set's long lists bound the whole intersection. Long lists are dealt in
+   pairs of blocks, which apply the suffix filter inside their tasks and give only the pairs that pass.
+   What passes is verified as before. Pairs within one component can't change any component, so a large
+   group of near copies costs a few pairs for each copy and not all its pairs.
 
 Steps 2 to 5 find every link that joins two components, whatever the sizes of lists.
 """
@@ -28,6 +29,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,9 @@ PERCENT = 75
 MAX_FREQUENT = 100_000
 LOCALLY_FREQUENT = 8
 PIVOTS = 4
+#: Lists of more sets than this are compared in blocks; in a join, each set would meet all others of its list.
+LONG_LIST = 32
+BLOCK = 2048
 
 
 def shingle_sets(hasher: WordHasher, texts: list[str | None], n: int = N) -> Iterator[np.ndarray]:
@@ -270,15 +275,70 @@ def _with_central_sets(members: DataFrame, components: DataFrame, percent: int)
     return near.select(F.least("set_id", "central.id").alias("a"), F.greatest("set_id", "central.id").alias("b")).distinct()
 
 
-def _between_components(stage: Stage, members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _common_ranges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For rows of packed spreads: the ranges that each two share, and how many each row of ``a`` and of ``b`` uses."""
+    x, y = np.unpackbits(a, axis=1), np.unpackbits(b, axis=1)
+    width = min(x.shape[1], y.shape[1])
+    x, y = (v.reshape(len(v), width, -1).max(axis=2) for v in (x, y))
+    both = np.zeros((len(x), len(y)), np.float32)
+    for at in range(0, width, 4096):
+        both += x[:, at : at + 4096].astype(np.float32) @ y[:, at : at + 4096].astype(np.float32).T
+    return both.astype(np.int64), x.sum(axis=1, dtype=np.int64), y.sum(axis=1, dtype=np.int64)
+
+
+def _compare_blocks(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Of one pair of blocks of a list: pairs (a, b) in different components that can share enough (the suffix filter)."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        first, second = int(rows["first"].iloc[0]), int(rows["second"].iloc[0])
+        a, b = rows[rows["block"] == first], rows[rows["block"] == second]
+        # Sets of the largest component are not compared with each other.
+        sides = [(a[a["outside"]], b)] if first == second else [(a[a["outside"]], b), (a[~a["outside"]], b[b["outside"]])]
+        found = [np.zeros((0, 2), np.int64)]
+        for left, right in sides:
+            for _, x in left.groupby(left["spread"].str.len()):
+                for _, y in right.groupby(right["spread"].str.len()):
+                    both, x_used, y_used = _common_ranges(*(np.stack([np.frombuffer(v, np.uint8) for v in side["spread"]]) for side in (x, y)))
+                    x_size, y_size = x["size"].to_numpy()[:, None], y["size"].to_numpy()[None]
+                    most = np.minimum(x_size - x_used[:, None], y_size - y_used[None]) + both
+                    apart = x["component"].to_numpy()[:, None] != y["component"].to_numpy()[None]
+                    i, j = np.nonzero(apart & ((100 + percent) * most >= percent * (x_size + y_size)))
+                    found.append(np.stack([x["set_id"].to_numpy()[i], y["set_id"].to_numpy()[j]], axis=1))
+        return pd.DataFrame(np.unique(np.sort(np.concatenate(found), axis=1), axis=0), columns=["a", "b"])
+
+    return run
+
+
+def _in_long_lists(rows: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that meet in a long list and can share enough."""
+    # A list of n sets has ceil(n / BLOCK) blocks; each pair of blocks is one group's work.
+    dealt = (
+        rows.join(spreads.hint("merge"), "set_id")
+        .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "gram", "set_id", "size", "component", (F.col("component") != F.col("main")).alias("outside"), "spread", "block",
+            F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+        )
+    )
+    return dealt.groupBy("gram", "first", "second").applyInPandas(_compare_blocks(percent), "a long, b long")
+
+
+def _between_components(stage: Stage, members: DataFrame, components: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets in different components whose prefixes share enough for a link."""
     placed = members.join(components, members["set_id"] == components["id"]).drop("id")
     parts = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("k"))
-    largest = parts.groupBy("gram").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("k", "component")).alias("main"))
-    several = stage.save(largest.filter("parts > 1").select("gram", F.col("main.component").alias("main")))
-    rows = stage.save(placed.join(several, "gram"))
+    largest = parts.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("k").alias("n"), F.max(F.struct("k", "component")).alias("main")
+    )
+    several = stage.save(largest.filter("parts > 1").select("gram", "n", F.col("main.component").alias("main")))
+    listed = stage.save(placed.join(several, "gram"))
+    long = listed.filter(F.col("n") > LONG_LIST)
+    in_long = long.groupBy("set_id").agg(F.count(F.lit(1)).alias("long_lists"))
+    rows = stage.save(listed.filter(F.col("n") <= LONG_LIST).join(in_long, "set_id", "left").fillna(0, ["long_lists"]))
     outside = rows.filter("component != main").alias("x")
-    # Each n-gram that two prefixes share gives one row, whichever component is the largest there.
+    # Each n-gram of a short list that two prefixes share gives one row, whichever component is the largest there.
     met = outside.join(
         rows.alias("y"),
         F.expr(
@@ -292,17 +352,19 @@ def _between_components(stage: Stage, members: DataFrame, components: DataFrame,
         F.greatest("x.set_id", "y.set_id").alias("b"),
         (F.col("x.size") + F.col("y.size")).alias("sizes"),
         F.greatest("x.size", "y.size").alias("larger"),
+        F.least("x.long_lists", "y.long_lists").alias("unseen"),
         F.when(swap, F.col("y.size") - F.col("y.at")).otherwise(F.col("x.size") - F.col("x.at")).alias("a_rest"),
         F.when(swap, F.col("x.size") - F.col("x.at")).otherwise(F.col("y.size") - F.col("y.at")).alias("b_rest"),
     )
     shared = ordered.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n"),
-        *(F.max(c).alias(c) for c in ("sizes", "larger")),
+        *(F.max(c).alias(c) for c in ("sizes", "larger", "unseen")),
         *(F.min(c).alias(c) for c in ("a_rest", "b_rest")),
     )
     # What they share besides lies wholly behind the prefix that ends first, so the longer of both suffixes bounds it.
     behind = f"ceil({percent} * larger / 100)"
-    return shared.filter(f"{100 + percent} * (n - 1 + least(a_rest, b_rest, {behind})) >= {percent} * sizes").select("a", "b")
+    near = shared.filter(f"{100 + percent} * (n + unseen - 1 + least(a_rest, b_rest, {behind})) >= {percent} * sizes").select("a", "b")
+    return near.unionByName(_in_long_lists(long, classes.select("set_id", "spread"), percent)).distinct()
 
 
 def similar_documents(docs: DataFrame, n: int = N, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -348,7 +410,7 @@ def similar_documents(docs: DataFrame, n: int = N, percent: int = PERCENT, id_co
     while not (found := linked(stage.save(_with_central_sets(members, components, percent)))).isEmpty():
         links = links.unionByName(found)
         components = stage.save(connected_components(ids, links))
-    more = linked(stage.save(_between_components(stage, members, components, percent)))
+    more = linked(stage.save(_between_components(stage, members, components, classes, percent)))
     if not more.isEmpty():
         components = stage.save(connected_components(ids, links.unionByName(more)))
     # Name each component by its smallest document.

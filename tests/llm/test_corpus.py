@@ -83,7 +83,10 @@ def test_similar_documents(docs):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
-def test_near_copies_that_do_not_all_link(spark):
+@pytest.mark.parametrize(("long_list", "block"), [(32, 2048), (8, 16), (1, 50)])
+def test_near_copies_that_do_not_all_link(spark, monkeypatch, long_list, block):
+    monkeypatch.setattr(ngram_join, "LONG_LIST", long_list)
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     # Made-up copies of one text, each changed in places of its own: most link with the text, few with each other.
     rng = random.Random(11)
     base = [f"w{i}" for i in range(120)]
