@@ -25,7 +25,7 @@ from blockfold import schemas
 from blockfold.operators import clean, landing, marts, tokens, transfers
 from blockfold.operators.ids import ID_BLOCK_SHIFT, rank_within_group
 from blockfold.functions.chain import block_bucket
-from blockfold.sinks.bucketed import DEFAULT_BUCKET_SIZE, BucketedTable, new_rows
+from blockfold.sinks.bucketed import COMPRESSION, DEFAULT_BUCKET_SIZE, BucketedTable, new_rows
 from blockfold.sinks.key_index import KeyIndex
 from blockfold.sources import documents
 from blockfold.sources.tables import RawTables
@@ -167,7 +167,7 @@ class LandingStore:
         staged = {}
         for name in LANDING_TABLES:
             df = getattr(batch, name)
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+            df.write.mode("overwrite").parquet(f"{folder}/{name}", compression=COMPRESSION)
             staged[name] = self.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
         return Batch(last_block=batch.last_block, **staged)
 
@@ -255,13 +255,13 @@ def build_published(store: LandingStore, token_cache: DataFrame) -> dict[str, Da
 
 def publish_overwrite(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Overwrite a published table in full and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def publish_counted(spark: SparkSession, df: DataFrame, path: str) -> int:
     obs = Observation(f"publish-{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return int(obs.get["n"])
 
 
