@@ -54,6 +54,19 @@ def test_bucketed_range_read_prunes_partitions(spark):
     assert sorted(r.number for r in df.collect()) == list(range(12, 28))
 
 
+def test_stored_stage_outputs_are_not_shuffled_again(spark, data_dir, monkeypatch):
+    run = tp.new_run(spark, f"{data_dir}/sf0.001", _tmp())
+    stage1 = tp.stage_clean(run, ("traces", "token_transfers"))
+    shuffled = []
+    cluster = BucketedTable._clustered
+    monkeypatch.setattr(BucketedTable, "_clustered", lambda table, df: shuffled.append(table.path) or cluster(table, df))
+    enriched = tp.stage_enrich(run, stage1["token_transfers"], run.raw.token_metadata)
+    unified = tp.stage_unify(run, stage1["traces"], enriched)
+    assert not shuffled
+    native = transfers.internal_eth_transfers(stage1["traces"])
+    assert unified.count() == run.counts["unified_transfers"] == native.count() + stage1["token_transfers"].count() > 0
+
+
 def test_transfer_pipeline_rerun_is_idempotent_and_validation_blocks_publication(spark, table_dir):
     work = _tmp()
     run = tp.new_run(spark, table_dir, work)
