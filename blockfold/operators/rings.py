@@ -5,7 +5,8 @@ a path leads from to it, which splits the graph into parts that no component cro
 that also reach its least node are that node's component. They leave, and the rest goes another round.
 
 Labels move along one edge a step, and a node also takes over the label of the node that its label names, so long
-paths are covered in few steps. Steps are joins and grouped minimums, each written below the shared folder.
+paths are covered in few steps. Steps are joins and grouped minimums, each written below the shared folder. They work
+on numbers that stand for the nodes, as names are long and every step moves them several times.
 """
 
 from __future__ import annotations
@@ -35,7 +36,12 @@ def _least_sources(edges: DataFrame, save: Save) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """Nodes on a circle of the directed ``edges`` (src, dst): ``node`` and ``ring``, its component's least node."""
     save = saver(edges)
-    left = save(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    named = save(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    # Written once, so each node keeps its number.
+    names = save(named.select(F.explode(F.array("src", "dst")).alias("name")).distinct().withColumn("node", F.monotonically_increasing_id()))
+    begins = names.select(F.col("name").alias("src"), F.col("node").alias("src_node"))
+    ends = names.select(F.col("name").alias("dst"), F.col("node").alias("dst_node"))
+    left = save(named.join(begins, "src").join(ends, "dst").select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst")))
     rings = left.select(F.col("src").alias("node"), F.col("src").alias("ring")).limit(0)
     while left.take(1):
         # Only edges between nodes with ways in and out can lie on a circle.
@@ -50,7 +56,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         closed = save(reached.join(part.withColumnRenamed("least", "part"), "node").filter(F.col("least") == F.col("part")).select("node", F.col("part").alias("ring")))
         rings = rings.unionByName(closed)
         left = save(inner.join(closed.select(F.col("node").alias("src")), "src", "left_anti").join(closed.select(F.col("node").alias("dst")), "dst", "left_anti").select("src", "dst"))
-    return rings
+    members = save(rings.join(names, "node").select("name", "ring"))
+    least = members.groupBy("ring").agg(F.min("name").alias("least"))
+    return members.join(least, "ring").select(F.col("name").alias("node"), F.col("least").alias("ring"))
 
 
 def circular_token_transfers(transfers: DataFrame) -> DataFrame:

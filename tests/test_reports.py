@@ -89,3 +89,13 @@ def test_rings_equal_addresses_that_reach_each_other(spark):
     schema = "transaction_hash string, block_number long, log_index long, token_address string, from_address string, to_address string, value decimal(38,0)"
     got = rings.circular_token_transfers(spark.createDataFrame(rows, schema)).collect()
     assert len(got) == len(want) > 30 and {(r.token_address, r.address): tuple(r) for r in got} == want
+
+
+def test_rings_are_searched_by_numbers_and_named_at_the_end(spark, monkeypatch):
+    seen = []
+    search = rings._least_sources
+    monkeypatch.setattr(rings, "_least_sources", lambda edges, save: seen.append(edges.schema) or search(edges, save))
+    edges = spark.createDataFrame([("c", "b"), ("b", "a"), ("a", "c"), ("c", "z"), ("y", "x"), ("x", "y")], "src string, dst string")
+    got = {tuple(r) for r in rings.strong_components(edges).select("node", "ring").collect()}
+    assert got == {("a", "a"), ("b", "a"), ("c", "a"), ("x", "x"), ("y", "x")}
+    assert seen and {f.dataType.typeName() for schema in seen for f in schema} == {"long"}
