@@ -58,13 +58,17 @@ def _day_key(ts: F.Column) -> F.Column:
 
 @dataclass
 class ChainMartStream:
-    """Stream-maintained token transfer fact, daily token mart and daily network mart."""
+    """Stream-maintained token transfer fact, daily token mart and daily network mart.
+
+    A micro-batch takes up to ``max_files_per_trigger`` files of each source, given as one number or for each
+    source. Every batch recomputes what it touches, so many small files are better taken together.
+    """
 
     spark: SparkSession
     root: str
     token_cache: DataFrame
     sources: dict[str, str]
-    max_files_per_trigger: int = 1
+    max_files_per_trigger: int | dict[str, int] = 1
     bucket_size: int = DEFAULT_BUCKET_SIZE
     _state: dict[str, BucketedTable] = field(default_factory=dict)
     _schemas: dict[str, object] = field(default_factory=dict)
@@ -285,10 +289,11 @@ class ChainMartStream:
     def start(self, available_now: bool = True, checkpoint: str | None = None) -> StreamingQuery:
         self._create()
         streams = []
+        files = self.max_files_per_trigger
         for kind, path in self.sources.items():
             s = (
                 self.spark.readStream.schema(SOURCE_SCHEMAS[kind])
-                .option("maxFilesPerTrigger", self.max_files_per_trigger)
+                .option("maxFilesPerTrigger", files[kind] if isinstance(files, dict) else files)
                 .parquet(path)
             )
             cols = [F.lit(kind).alias("kind")]
