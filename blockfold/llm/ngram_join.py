@@ -29,7 +29,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -278,33 +277,43 @@ def _with_central_sets(members: DataFrame, components: DataFrame, percent: int)
 def _common_ranges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For rows of packed spreads: the ranges that each two share, and how many each row of ``a`` and of ``b`` uses."""
     x, y = np.unpackbits(a, axis=1), np.unpackbits(b, axis=1)
-    width = min(x.shape[1], y.shape[1])
-    x, y = (v.reshape(len(v), width, -1).max(axis=2) for v in (x, y))
+    while x.shape[1] > y.shape[1]:
+        x = x[:, ::2] | x[:, 1::2]
+    while y.shape[1] > x.shape[1]:
+        y = y[:, ::2] | y[:, 1::2]
+    width = x.shape[1]
     both = np.zeros((len(x), len(y)), np.float32)
     for at in range(0, width, 4096):
         both += x[:, at : at + 4096].astype(np.float32) @ y[:, at : at + 4096].astype(np.float32).T
     return both.astype(np.int64), x.sum(axis=1, dtype=np.int64), y.sum(axis=1, dtype=np.int64)
 
 
-def _compare_blocks(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _compare_blocks(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Of one pair of blocks of a list: pairs (a, b) in different components that can share enough (the suffix filter)."""
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        first, second = int(rows["first"].iloc[0]), int(rows["second"].iloc[0])
-        a, b = rows[rows["block"] == first], rows[rows["block"] == second]
+    def run(rows: pa.Table) -> pa.Table:
+        # Most lists are short and there are many of them, so a group must cost little besides its comparisons.
+        first, second = rows["first"][0].as_py(), rows["second"][0].as_py()
+        own, size, component, block, outside = (rows[c].to_numpy() for c in ("set_id", "size", "component", "block", "outside"))
+        spreads = [np.frombuffer(v, np.uint8) for v in rows["spread"].to_pylist()]
+        width = np.array([len(v) for v in spreads])
+        a, b = block == first, block == second
         # Sets of the largest component are not compared with each other.
-        sides = [(a[a["outside"]], b)] if first == second else [(a[a["outside"]], b), (a[~a["outside"]], b[b["outside"]])]
+        sides = [(a & outside, b)] if first == second else [(a & outside, b), (a & ~outside, b & outside)]
         found = [np.zeros((0, 2), np.int64)]
         for left, right in sides:
-            for _, x in left.groupby(left["spread"].str.len()):
-                for _, y in right.groupby(right["spread"].str.len()):
-                    both, x_used, y_used = _common_ranges(*(np.stack([np.frombuffer(v, np.uint8) for v in side["spread"]]) for side in (x, y)))
-                    x_size, y_size = x["size"].to_numpy()[:, None], y["size"].to_numpy()[None]
+            for x_width in np.unique(width[left]):
+                x = np.flatnonzero(left & (width == x_width))
+                for y_width in np.unique(width[right]):
+                    y = np.flatnonzero(right & (width == y_width))
+                    both, x_used, y_used = _common_ranges(np.stack([spreads[k] for k in x]), np.stack([spreads[k] for k in y]))
+                    x_size, y_size = size[x].astype(np.int64)[:, None], size[y].astype(np.int64)[None]
                     most = np.minimum(x_size - x_used[:, None], y_size - y_used[None]) + both
-                    apart = x["component"].to_numpy()[:, None] != y["component"].to_numpy()[None]
+                    apart = component[x][:, None] != component[y][None]
                     i, j = np.nonzero(apart & ((100 + percent) * most >= percent * (x_size + y_size)))
-                    found.append(np.stack([x["set_id"].to_numpy()[i], y["set_id"].to_numpy()[j]], axis=1))
-        return pd.DataFrame(np.unique(np.sort(np.concatenate(found), axis=1), axis=0), columns=["a", "b"])
+                    found.append(np.stack([own[x[i]], own[y[j]]], axis=1))
+        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return run
 
@@ -322,7 +331,7 @@ def _in_long_lists(rows: DataFrame, spreads: DataFrame, percent: int) -> DataFra
             F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
         )
     )
-    return dealt.groupBy("gram", "first", "second").applyInPandas(_compare_blocks(percent), "a long, b long")
+    return dealt.groupBy("gram", "first", "second").applyInArrow(_compare_blocks(percent), "a long, b long")
 
 
 def _between_components(stage: Stage, members: DataFrame, components: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
